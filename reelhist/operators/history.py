@@ -178,8 +178,8 @@ def replay_walk(observations: DataFrame, runs: list[RunDates]) -> DataFrame:
 
 
 def replay(manifest: DataFrame, files: DataFrame, rows: DataFrame,
-           upto_run: str | None = None, *, with_kind: bool = False) -> DataFrame:
-    """The metric table after loading every run (up to ``upto_run``) from empty.
+           before_run: str | None = None, *, with_kind: bool = False) -> DataFrame:
+    """The metric table after loading every run (before ``before_run``) from empty.
 
     The per-run table is collected to the driver: it has one row per
     collector run, however large the exports grow.  If a run's carried rows
@@ -187,10 +187,9 @@ def replay(manifest: DataFrame, files: DataFrame, rows: DataFrame,
     walk recomputed; this only arises in runs whose last file is dated after
     all of the run's observations.
     """
+    if before_run is not None:
+        manifest = manifest.where(F.col("run_id") < F.lit(before_run))
     snapshot_df = snap.export_snapshot(manifest, files, rows)
-    if upto_run is not None:
-        snapshot_df = snapshot_df.where(F.col("run_id") <= F.lit(upto_run))
-        manifest = manifest.where(F.col("run_id") <= F.lit(upto_run))
     observations = snap.video_observations(snapshot_df)
     table = [(r["run_id"], r["max_obs"], r["run_date"])
              for r in run_table(observations, manifest, files).collect()]
@@ -235,9 +234,10 @@ def history_by_run_date(manifest: DataFrame, files: DataFrame, rows: DataFrame,
                  F.struct(F.col("run_id"), -F.col("line_no"), -F.col("sheet_row"))).alias("m"))
     all_dates = dates.select(F.sort_array(F.collect_set("run_date"))).scalar()
     first = obs.groupBy("yt_reel_id").agg(F.min("run_date").alias("first_date"))
+    first = first.withColumn("_dates", all_dates)
     grid = first.select(
         "yt_reel_id",
-        F.explode(F.filter(all_dates, lambda d: d >= F.col("first_date"))).alias("data_date"))
+        F.explode(F.filter("_dates", lambda d: d >= F.col("first_date"))).alias("data_date"))
     g = grid.join(obs.withColumnRenamed("run_date", "data_date"), ["yt_reel_id", "data_date"], "left")
     w = Window.partitionBy("yt_reel_id").orderBy("data_date")
     present = F.col("m").isNotNull()
