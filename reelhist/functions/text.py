@@ -109,8 +109,13 @@ def _walk(name: Column, rules: Column, record) -> Column:
 
 
 def match_projects(name: Column | str, rules: Column) -> Column:
-    """Distinct projects of the rules that fire on ``name``, in firing order."""
-    return F.array_distinct(_walk(_col(name), rules, lambda r: r["project"]))
+    """Distinct projects of the rules that fire on ``name``, in firing order.
+
+    A rule without a project still fires and deletes its key, but adds no
+    project.
+    """
+    hits = F.array_distinct(_walk(_col(name), rules, lambda r: r["project"]))
+    return F.filter(hits, lambda p: p.isNotNull())
 
 
 def fired_rules(name: Column | str, rules: Column) -> Column:
