@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelhist import schemas
+from reelhist import schemas, session
 from reelhist.functions.text import days_between
 from reelhist.operators import snapshot as snap
 
@@ -178,19 +178,26 @@ def replay_walk(observations: DataFrame, runs: list[RunDates]) -> DataFrame:
 
 
 def replay(manifest: DataFrame, files: DataFrame, rows: DataFrame,
-           before_run: str | None = None, *, with_kind: bool = False) -> DataFrame:
+           before_run: str | None = None, *, with_kind: bool = False,
+           materialize: bool = True) -> DataFrame:
     """The metric table after loading every run (before ``before_run``) from empty.
 
     The per-run table is collected to the driver: it has one row per
     collector run, however large the exports grow.  If a run's carried rows
     are assumed but no video turns out stale, the chain is corrected and the
     walk recomputed; this only arises in runs whose last file is dated after
-    all of the run's observations.
+    all of the run's observations.  The observations feed both the per-run
+    table and the walk, so they are written once under the checkpoint folder
+    (``materialize``) instead of being recomputed from the raw exports.
     """
     if before_run is not None:
         manifest = manifest.where(F.col("run_id") < F.lit(before_run))
     snapshot_df = snap.export_snapshot(manifest, files, rows)
     observations = snap.video_observations(snapshot_df)
+    if materialize:
+        path = session.scratch_path(observations.sparkSession, "observations")
+        observations.write.parquet(path)
+        observations = observations.sparkSession.read.schema(observations.schema).parquet(path)
     table = [(r["run_id"], r["max_obs"], r["run_date"])
              for r in run_table(observations, manifest, files).collect()]
     skipped: frozenset[str] = frozenset()

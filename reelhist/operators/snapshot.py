@@ -5,16 +5,17 @@ names an export file; the file's modification time dates its snapshot.
 ``export_snapshot`` attributes every decoded export row to its run,
 channel, file date and video id in one distributed pass: the rows are
 joined to the (small, per-file) manifest lines and listing on ``path`` and
-reduced per (run, channel, video) with a ``min`` over a struct, which Spark
-pre-aggregates on the map side before the shuffle.
+reduced to the first row per (run, channel, video) with ``row_number() = 1``,
+which Spark pre-filters on the map side before the shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhist.functions.text import strip_whitespace, video_id
+from reelhist.session import broadcast_if_small
 
 MARKER = "+++"
 OK = "OK"
@@ -66,19 +67,20 @@ def candidate_rows(manifest: DataFrame, files: DataFrame, rows: DataFrame) -> Da
         "path", "sheet_row", "url", "views", "likes", "comments", "er", "text", "date",
         video_id("url").alias("yt_reel_id"))
     r = r.where(F.col("yt_reel_id").isNotNull() & (F.length("yt_reel_id") > 0))
-    return r.join(loaded_lines(manifest, files), "path")
+    return r.join(broadcast_if_small(loaded_lines(manifest, files)), "path")
 
 
 def _first_by(df: DataFrame, keys: list[str], order: list[str], cols: list[str]) -> DataFrame:
     """One row per ``keys``: the row with the least ``order`` values.
 
-    Implemented as ``min`` over a struct led by the ordering columns, a plain
-    hash aggregate with a map-side partial step; rows that tie on ``order``
-    are copies of each other here, so any of them is the same answer.
+    ``row_number() = 1`` lets Spark keep only each key's first row on the map
+    side before the shuffle, and unused columns are pruned through it.  Rows
+    that tie on ``order`` are copies of each other here, so any is the answer.
     """
-    packed = F.min(F.struct(*[F.col(c) for c in order + [c for c in cols if c not in order]]))
-    out = df.groupBy(*keys).agg(packed.alias("_m"))
-    return out.select(*keys, *[F.col("_m")[c].alias(c) for c in order + [c for c in cols if c not in order]])
+    w = Window.partitionBy(*keys).orderBy(*order)
+    rest = [c for c in cols if c not in order]
+    ranked = df.select(*keys, *order, *rest, F.row_number().over(w).alias("_rn"))
+    return ranked.where(F.col("_rn") == 1).select(*keys, *order, *rest)
 
 
 def export_snapshot(manifest: DataFrame, files: DataFrame, rows: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_KEY = "spark.checkpoint.dir"
 
@@ -32,3 +33,19 @@ def shared_dir(spark: SparkSession) -> str:
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the shared checkpoint folder for one job run."""
     return f"{shared_dir(spark)}/reelhist/{purpose}-{uuid.uuid4().hex}"
+
+
+# Largest row count of a side that jobs broadcast on their own.
+BROADCAST_MAX_ROWS = 200_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Hint a broadcast of ``df`` only after counting that it is small.
+
+    Compressed file sizes can make a large text table look small to the
+    planner, which would then broadcast the wrong side.  Counting the small
+    side first is cheap and bounds what is shipped to every executor; above
+    the bound the planner and adaptive execution choose at run time.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
