@@ -25,6 +25,7 @@ from reelhist.plans import reports as rep
 from reelhist.sources import manifest as mf
 from reelhist.sources.store import ParquetStore
 from reelhist.sources.tables import read_input
+from reelhist.streaming import ingest as stream
 
 
 def _inputs(spark: SparkSession, data_dir: str) -> ld.Inputs:
@@ -524,3 +525,39 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     i = _inputs(spark, data_dir)
     store, latest = _store_before_latest(i)
     return ld.load_summary(ld.load_run(store, i, latest))
+
+
+# Streams ------------------------------------------------------------------------------------
+
+def _stream_paths(spark: SparkSession, purpose: str) -> tuple[str, str]:
+    base = session.scratch_path(spark, purpose)
+    return f"{base}/sink", f"{base}/checkpoint"
+
+
+def ingest_export_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pick up listed export files as a stream, counting each file's rows once."""
+    session.prepare(spark)
+    files = stream.stream_table(spark, data_dir, "export_files")
+    rows = read_input(spark, data_dir, "export_rows")
+    sink, checkpoint = _stream_paths(spark, "ingest-files")
+    stream.run_available(stream.file_counts(files, rows), sink, checkpoint)
+    return spark.read.schema("path string, data_date date, size_bytes long, n_rows long").parquet(sink)
+
+
+def stream_dedupe_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export rows as they stream in, repeated copies dropped."""
+    session.prepare(spark)
+    rows = stream.stream_table(spark, data_dir, "export_rows")
+    sink, checkpoint = _stream_paths(spark, "dedupe-rows")
+    stream.run_available(stream.dedupe_rows(rows), sink, checkpoint)
+    return spark.read.schema(schemas.EXPORT_ROWS).parquet(sink)
+
+
+def stream_channel_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-run, per-channel export counts kept current as export rows stream in."""
+    i = _inputs(spark, data_dir)
+    rows = stream.stream_table(spark, data_dir, "export_rows")
+    state, checkpoint = _stream_paths(spark, "channel-summary")
+    stream.run_available(rows, state, checkpoint,
+                         foreach_batch=stream.channel_run_summary_batches(i.manifest, i.files, state))
+    return stream.summary_from_state(spark, state)
