@@ -561,3 +561,19 @@ def stream_channel_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     stream.run_available(rows, state, checkpoint,
                          foreach_batch=stream.channel_run_summary_batches(i.manifest, i.files, state))
     return stream.summary_from_state(spark, state)
+
+
+def stream_runs_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load runs as their manifest lines stream in; return the metric table."""
+    i = _inputs(spark, data_dir)
+    store = ParquetStore(spark, session.scratch_path(spark, "stream-store"))
+    lines = stream.stream_table(spark, data_dir, "manifest_lines")
+
+    def inputs_for(last_run: str) -> ld.Inputs:
+        return ld.Inputs(i.manifest.where(F.col("run_id") <= F.lit(last_run)), i.files, i.rows,
+                         i.rules)
+
+    _, checkpoint = _stream_paths(spark, "stream-runs")
+    stream.run_available(lines.select("run_id"), None, checkpoint,
+                         foreach_batch=stream.runs_to_store_batches(store, inputs_for, ld))
+    return store.metrics()

@@ -28,3 +28,8 @@ def test_file_ingest_restart_does_not_reprocess(spark, small_dir):
     out = spark.read.parquet(sink)
     listed = read_input(spark, small_dir, "export_files")
     assert out.count() == listed.count() == out.select("path").distinct().count()
+
+
+def test_streamed_runs_equal_replay(spark, small_dir):
+    assert rows_of(jobs.stream_runs_to_metrics(spark, small_dir)) == \
+        rows_of(jobs.replay_runs(spark, small_dir))
