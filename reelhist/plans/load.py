@@ -49,7 +49,7 @@ def backfill(store: ParquetStore, inputs: Inputs) -> None:
     """Load every run of ``inputs`` into an empty store as one published batch."""
     runs = [r["run_id"] for r in inputs.manifest.select("run_id").distinct().collect()]
     attempt = store.start(sorted(runs))
-    snapshot_df = inputs.snapshot()
+    snapshot_df = store.stage(inputs.snapshot(), attempt, "snapshot")
     store.write_catalog(cat.as_catalog(cat.backfill_catalog(snapshot_df, inputs.rules)), attempt)
     chan = mem.channel_runs(snapshot_df, inputs.manifest, inputs.files, inputs.rows)
     store.write_membership(mem.history(snapshot_df, chan), attempt)
@@ -87,7 +87,8 @@ def load_run(store: ParquetStore, inputs: Inputs, run_id: str) -> RunResult:
     members0 = store.membership()
     stats = store.metrics()
     attempt = store.start([run_id])
-    run_snapshot = snap.export_snapshot(run_manifest, inputs.files, inputs.rows)
+    run_snapshot = store.stage(snap.export_snapshot(run_manifest, inputs.files, inputs.rows),
+                               attempt, "snapshot")
 
     new_catalog = cat.as_catalog(cat.run_catalog_rows(run_snapshot, store.catalog(), inputs.rules))
     store.write_catalog(new_catalog, attempt)
