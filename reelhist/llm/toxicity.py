@@ -63,7 +63,7 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
-def fit(x: np.ndarray, y: np.ndarray, terms: list[int], steps: int = 300, seed: int = 0) -> FactorizationMachine:
+def fit(x: np.ndarray, y: np.ndarray, terms: list[int], steps: int = 600, seed: int = 0) -> FactorizationMachine:
     """Logistic loss with Adam over all rows; a light penalty keeps rare terms and pairs small."""
     rng = np.random.default_rng(seed)
     n, d = x.shape
@@ -79,7 +79,7 @@ def fit(x: np.ndarray, y: np.ndarray, terms: list[int], steps: int = 300, seed:
         for i, grad in enumerate(grads):
             first[i] = 0.9 * first[i] + 0.1 * grad
             second[i] = 0.999 * second[i] + 0.001 * grad ** 2
-            params[i] = params[i] - 0.05 * (first[i] / (1 - 0.9 ** t)) / (np.sqrt(second[i] / (1 - 0.999 ** t)) + 1e-8)
+            params[i] = params[i] - 0.1 * (first[i] / (1 - 0.9 ** t)) / (np.sqrt(second[i] / (1 - 0.999 ** t)) + 1e-8)
     return FactorizationMachine({t: i for i, t in enumerate(terms)}, float(params[0][0]), params[1], params[2])
 
 
