@@ -104,12 +104,14 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH, text_col: str = "text
     def starts(batches):
         rolling = Rolling(_CHUNK + length)
         for pdf in batches:
+            rows = []
             for key, text, runs in pdf[["row_key", "text", "asked"]].itertuples(index=False):
                 at = np.concatenate([np.arange(r["start"], r["start"] + r["count"]) for r in runs])
                 single = np.repeat([r["single"] for r in runs], [r["count"] for r in runs])
                 data = np.frombuffer(text.encode("utf-8", "surrogatepass"), np.uint8)
-                yield pd.DataFrame({"row_key": key, "start": at, "single": single,
-                                    "string": string_hashes(data, at, rolling, length)})
+                rows.append((np.full(len(at), key), at, single, string_hashes(data, at, rolling, length)))
+            if rows:
+                yield pd.DataFrame(dict(zip(("row_key", "start", "single", "string"), map(np.concatenate, zip(*rows)))))
 
     strings = stage(texts.join(asked, "row_key").mapInPandas(starts, "row_key long, start int, single boolean, string long"),
                     "phrase-strings")

@@ -141,9 +141,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, text_col: str = "text")
 
     def postings(batches):
         for pdf in batches:
-            for set_id, n, firsts in pdf.itertuples(index=False):
-                gram = np.frombuffer(firsts, np.int64)
-                yield pd.DataFrame({"gram": gram, "set_id": set_id, "n": n, "left": n - np.arange(len(gram))})
+            grams = [np.frombuffer(f, np.int64) for f in pdf["firsts"]]
+            count = [len(g) for g in grams]
+            if grams:
+                n = np.repeat(pdf["n"].to_numpy(), count)
+                yield pd.DataFrame({"gram": np.concatenate(grams), "set_id": np.repeat(pdf["set_id"].to_numpy(), count),
+                                    "n": n, "left": n - np.concatenate([np.arange(c) for c in count])})
 
     posted = sets.select("set_id", "n", "firsts").mapInPandas(postings, "gram long, set_id long, n long, left long")
     hubs = (posted.groupBy("gram").agg(F.count("*").alias("sets"), F.max(F.struct("left", "n", "set_id")).alias("hub"))
