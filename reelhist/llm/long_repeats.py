@@ -115,10 +115,11 @@ def repeated_starts(docs: DataFrame, length: int = LENGTH, text_col: str = "text
 
     strings = stage(texts.join(asked, "row_key").mapInPandas(starts, "row_key long, start int, single boolean, string long"),
                     "phrase-strings")
-    twice = strings.groupBy("string").agg(F.count("*").alias("n")).filter("n > 1").select("string")
+    twice = stage(strings.groupBy("string").agg(F.count("*").alias("n")).filter("n > 1").select("string"), "repeated-strings")
     runs = (found.filter("alike").select("row_key", "start", "count")
             .unionByName(differing.join(distinct.filter("n > 1").select("whole"), "whole").select("row_key", "start", "count"))
-            .unionByName(strings.filter("single").join(twice, "string").select("row_key", "start", F.lit(1).alias("count"))))
+            .unionByName(strings.filter("single").drop("single").join(twice, "string").select("row_key", "start", F.lit(1).alias("count"))))
+    runs = stage(runs, "repeated-runs")
     return runs.groupBy("row_key").agg(F.collect_list(F.struct("start", "count")).alias("runs"))
 
 
