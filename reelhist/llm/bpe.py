@@ -21,13 +21,21 @@ _NEVER = 1 << 60
 class WordCoder:
     """Codes a text word by word, remembering recent words, where the coding allows it.
 
-    It does where white space only parts words and leaves no trace, which two short texts tell.
+    It does where white space only parts words and leaves no trace, which two short texts
+    tell.  Two more tell whether case and a closing full stop or comma can be taken apart.
     """
 
     def __init__(self, encode: Callable[[str], bytes]):
+        apart = encode("Ab") == encode("ab") and encode("ab.") + encode("ab,") == \
+            encode("ab") + encode(".") + encode("ab") + encode(",")
+
         class Seen(dict):
             def __missing__(self, word: str) -> bytes:
-                self[word] = code = encode(word)
+                if apart and word[:-1].isalpha() and word.isascii() and (word[-1] in ".," or not word.islower()):
+                    code = self[word[:-1].lower()] + self[word[-1]] if word[-1] in ".," else self[word.lower()]
+                else:
+                    code = encode(word)
+                self[word] = code
                 return code
 
         self.encode, self.seen = encode, Seen()

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import array
 import zlib
 from dataclasses import dataclass
 
@@ -117,7 +118,17 @@ def write_tokens(docs: DataFrame, definition: str, path: str, end_id: int, shard
         tokenizer.no_truncation()
         tokenizer.no_padding()
         bits = max(int(tokenizer.get_vocab_size()) - 1, end_id).bit_length()
-        coder = WordCoder(lambda t: np.array(tokenizer.encode(t, add_special_tokens=False).ids, np.uint32).tobytes())
+        splitter = tokenizer.pre_tokenizer
+        plain = splitter is not None and tokenizer.encode("ab", add_special_tokens=False).ids == \
+            [t.id for t in tokenizer.model.tokenize("ab")]
+
+        def ids_of(text: str) -> bytes:
+            # Lower-case ASCII words pass the normaliser and the splitter unchanged.
+            if plain and text.isascii() and text.isalpha() and text.islower():
+                return array.array("I", [t.id for t in tokenizer.model.tokenize(text)]).tobytes()
+            return array.array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+        coder = WordCoder(ids_of)
         end = np.array([end_id], np.uint32).tobytes()
         part, start = TaskContext.get().partitionId(), 0
         ids, data, held = [], [], 0

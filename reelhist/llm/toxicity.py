@@ -17,7 +17,7 @@ from reelhist.llm.common import prepare, share, text_or_empty
 # Bounds of the labelled sample that the model is fitted on, and of its terms.
 TOXIC_ROWS = 3_000
 CLEAN_ROWS = 6_000
-TERMS = 1_024
+TERMS = 512
 FACTORS = 8
 THRESHOLD = 0.7
 
@@ -63,23 +63,25 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
-def fit(x: np.ndarray, y: np.ndarray, terms: list[int], steps: int = 600, seed: int = 0) -> FactorizationMachine:
+def fit(x: np.ndarray, y: np.ndarray, terms: list[int], steps: int = 300, seed: int = 0) -> FactorizationMachine:
     """Logistic loss with Adam over all rows; a light penalty keeps rare terms and pairs small."""
     rng = np.random.default_rng(seed)
     n, d = x.shape
-    params = [np.zeros(1), np.zeros(d), rng.normal(0, 0.01, (d, FACTORS))]
+    x, y = x.astype(np.float32), y.astype(np.float32)
+    params = [p.astype(np.float32) for p in (np.zeros(1), np.zeros(d), rng.normal(0, 0.01, (d, FACTORS)))]
     first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
     for t in range(1, steps + 1):
         b, w, v = params
         xv = x @ v
         z = b[0] + x @ w + 0.5 * ((xv ** 2) - x @ (v ** 2)).sum(axis=1)
         g = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y) / n
-        grads = [np.array([g.sum()]), x.T @ g + 1e-5 * w,
+        grads = [np.array([g.sum()], np.float32), x.T @ g + 1e-5 * w,
                  x.T @ (g[:, None] * xv) - (x.T @ g)[:, None] * v + 1e-4 * v]
         for i, grad in enumerate(grads):
             first[i] = 0.9 * first[i] + 0.1 * grad
             second[i] = 0.999 * second[i] + 0.001 * grad ** 2
-            params[i] = params[i] - 0.1 * (first[i] / (1 - 0.9 ** t)) / (np.sqrt(second[i] / (1 - 0.999 ** t)) + 1e-8)
+            params[i] = (params[i] - 0.1 * (first[i] / (1 - 0.9 ** t)) / (np.sqrt(second[i] / (1 - 0.999 ** t)) + 1e-8)
+                         ).astype(np.float32)
     return FactorizationMachine({t: i for i, t in enumerate(terms)}, float(params[0][0]), params[1], params[2])
 
 
