@@ -17,6 +17,7 @@ from reelhist.functions import text as tx
 from reelhist.operators import catalog as cat
 from reelhist.operators import channels as chn
 from reelhist.operators import history as hist
+from reelhist.operators import ledger
 from reelhist.operators import membership as mem
 from reelhist.operators import metrics as met
 from reelhist.operators import snapshot as snap
@@ -24,7 +25,7 @@ from reelhist.plans import load as ld
 from reelhist.plans import reports as rep
 from reelhist.sources import manifest as mf
 from reelhist.sources.store import ParquetStore
-from reelhist.sources.tables import read_input
+from reelhist.sources.tables import read_input, read_rules
 from reelhist.streaming import ingest as stream
 
 
@@ -47,10 +48,10 @@ def _materialize(df: DataFrame, purpose: str, partition_by: str | None = None) -
     lost executor then recomputes from the written table, not from scratch.
     """
     path = session.scratch_path(df.sparkSession, purpose)
-    w = df.write.mode("errorifexists")
     if partition_by:
-        w = w.partitionBy(partition_by)
-    w.parquet(path)
+        df.hint("rebalance", partition_by).write.partitionBy(partition_by).parquet(path)
+    else:
+        df.write.parquet(path)
     out = df.sparkSession.read.schema(df.schema).parquet(path)
     return out.select(*df.columns)
 
@@ -553,27 +554,37 @@ def stream_dedupe_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.schema(schemas.EXPORT_ROWS).parquet(sink)
 
 
-def stream_channel_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-run, per-channel export counts kept current as export rows stream in."""
+def load_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count every manifest line and export row as loaded or skipped, by reason.
+
+    The outcome of each single line and row is written to the shared folder.
+    """
     i = _inputs(spark, data_dir)
-    rows = stream.stream_table(spark, data_dir, "export_rows")
-    state, checkpoint = _stream_paths(spark, "channel-summary")
-    stream.run_available(rows, state, checkpoint,
-                         foreach_batch=stream.channel_run_summary_batches(i.manifest, i.files, state))
-    return stream.summary_from_state(spark, state)
+    lines = _materialize(ledger.line_outcomes(i.manifest, i.files, i.rows), "line-outcomes")
+    rows = _materialize(ledger.row_outcomes(lines, i.rows), "row-outcomes")
+    return ledger.counts(lines, rows)
 
 
-def stream_runs_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load runs as their manifest lines stream in; return the metric table."""
-    i = _inputs(spark, data_dir)
-    store = ParquetStore(spark, session.scratch_path(spark, "stream-store"))
-    lines = stream.stream_table(spark, data_dir, "manifest_lines")
+def read_rules_file(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tagging rules as their editors wrote them, from the raw files of a collector."""
+    return read_rules(spark.read.parquet(f"{data_dir.rstrip('/')}/collector_files.parquet"))
 
-    def inputs_for(last_run: str) -> ld.Inputs:
-        return ld.Inputs(i.manifest.where(F.col("run_id") <= F.lit(last_run)), i.files, i.rows,
-                         i.rules)
 
-    _, checkpoint = _stream_paths(spark, "stream-runs")
-    stream.run_available(lines.select("run_id"), None, checkpoint,
-                         foreach_batch=stream.runs_to_store_batches(store, inputs_for, ld))
+def stream_channel_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-run, per-channel export counts over manifest lines, files and rows that stream in."""
+    session.prepare(spark)
+    root = session.scratch_path(spark, "channel-summary")
+    stream.land(spark, data_dir, root)
+    return stream.summary_from_landed(spark, root)
+
+
+def stream_runs_to_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load runs from streamed lines, files and rows once all has arrived; return the metric table."""
+    session.prepare(spark)
+    root = session.scratch_path(spark, "stream-runs")
+    store = ParquetStore(spark, f"{root}/store")
+    stream.land(spark, data_dir, root)
+    inputs = ld.Inputs(*(stream.landed(spark, root, name) for name in stream.LANDED),
+                       read_input(spark, data_dir, "keyword_rules"))
+    stream.apply_runs(store, inputs)
     return store.metrics()

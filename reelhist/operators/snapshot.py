@@ -141,9 +141,3 @@ def snapshot_problems(manifest: DataFrame, files: DataFrame, rows: DataFrame) ->
                .when(F.col("_filled").isNull(), "empty file"))
     return (j.select("run_id", "line_no", "path", problem.alias("problem"))
             .where(F.col("problem").isNotNull()))
-
-
-def skipped_lines(manifest: DataFrame) -> DataFrame:
-    """Data lines a snapshot skips because their flag is not exactly 'OK'."""
-    return data_lines(manifest).where(F.col("flag").isNull() | (F.col("flag") != OK)).select(
-        "run_id", "line_no", "flag", "path")

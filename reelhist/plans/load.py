@@ -47,6 +47,8 @@ class Inputs:
 
 def backfill(store: ParquetStore, inputs: Inputs) -> None:
     """Load every run of ``inputs`` into an empty store as one published batch."""
+    if store.published():
+        raise ValueError("the store already holds runs; load further ones with load_run")
     runs = [r["run_id"] for r in inputs.manifest.select("run_id").distinct().collect()]
     attempt = store.start(sorted(runs))
     snapshot_df = store.stage(inputs.snapshot(), attempt, "snapshot")

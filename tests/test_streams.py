@@ -1,6 +1,11 @@
 """Streaming jobs reach the batch answers and do not reprocess after a restart."""
 
-from reelhist import jobs, session
+import pytest
+from pyspark.sql import functions as F
+
+from reelhist import jobs, schemas, session
+from reelhist.plans import load
+from reelhist.sources.store import ParquetStore
 from reelhist.sources.tables import read_input
 from reelhist.streaming import ingest as stream
 
@@ -33,3 +38,51 @@ def test_file_ingest_restart_does_not_reprocess(spark, small_dir):
 def test_streamed_runs_equal_replay(spark, small_dir):
     assert rows_of(jobs.stream_runs_to_metrics(spark, small_dir)) == \
         rows_of(jobs.replay_runs(spark, small_dir))
+
+
+def test_late_pieces_of_runs_are_not_lost(spark, small_dir, tmp_path):
+    """Rows come before their manifest lines, a run's lines in two files, and a restart lies between."""
+    arrivals, root = str(tmp_path / "arrivals"), str(tmp_path / "landed")
+    store = ParquetStore(spark, f"{root}/store")
+    rules = read_input(spark, small_dir, "keyword_rules")
+    runs = sorted(r[0] for r in read_input(spark, small_dir, "manifest_lines").select("run_id").distinct().collect())
+    first, settled = runs[-3], runs[-4]
+    keys = {"manifest_lines": (F.col("run_id") <= settled) | ((F.col("run_id") == first) & (F.col("line_no") % 2 == 0)),
+            "export_files": F.lit(True), "export_rows": F.lit(True)}
+    for late in (False, True):
+        for name, early in keys.items():
+            part = read_input(spark, small_dir, name).where(~early if late else early)
+            part.repartition(2).write.mode("append").parquet(f"{arrivals}/{name}.parquet")
+        stream.land(spark, arrivals, root)
+        inputs = load.Inputs(*(stream.landed(spark, root, n) for n in stream.LANDED), rules)
+        applied = stream.apply_runs(store, inputs, None if late else settled)
+        assert applied == (runs[-3:] if late else runs[:-3])
+    assert rows_of(store.metrics()) == rows_of(jobs.replay_runs(spark, small_dir))
+    assert rows_of(stream.summary_from_landed(spark, root)) == rows_of(jobs.channel_run_summary(spark, small_dir))
+    assert stream.apply_runs(store, inputs) == []
+    with pytest.raises(ValueError):
+        load.backfill(store, inputs)
+
+
+def test_unreadable_log_is_an_error(spark, tmp_path):
+    store = ParquetStore(spark, str(tmp_path))
+    assert store.published() == {}
+    (tmp_path / "log").mkdir()
+    (tmp_path / "log" / "part-0.parquet").write_text("not a table")
+    with pytest.raises(Exception):
+        store.published()
+
+
+def test_metric_writes_split_large_dates(spark, tmp_path):
+    """One date that holds nearly all rows is written by several tasks, small dates by one."""
+    spark.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64k")
+    try:
+        rows = spark.range(60_000).select(*[
+            F.when(F.col("id") < 50, F.date_add(F.lit("2024-01-01"), F.col("id").cast("int"))).otherwise(F.lit("2024-06-01").cast("date"))
+            .alias(f.name) if f.name == "data_date" else F.col("id").cast(f.dataType).alias(f.name)
+            for f in schemas.METRICS.fields])
+        ParquetStore(spark, str(tmp_path)).write_metrics(rows.repartition(8), "a")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    files = {d.name: len(list(d.glob("*.parquet"))) for d in (tmp_path / "metrics" / "batch=a").glob("data_date=*")}
+    assert files.pop("data_date=2024-06-01") > 1 and set(files.values()) == {1}
