@@ -5,6 +5,7 @@ from __future__ import annotations
 import array
 import codecs
 import json
+import string
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
@@ -18,21 +19,43 @@ _CACHED = 200_000
 _NEVER = 1 << 60
 
 
+def byte_letters() -> dict[str, int]:
+    """The letters that byte-level vocabularies write for bytes: printable ones as they are, the rest from U+0100."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    rest = [b for b in range(256) if b not in set(printable)]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
+
+
+_LETTER_OF = {byte: letter for letter, byte in byte_letters().items()}
+
+
+def in_byte_letters(text: str) -> str:
+    return text if text.isascii() else text.encode().decode("latin-1").translate(_LETTER_OF)
+
+
+def plain_letters(word: str) -> bool:
+    """Whether all are letters below U+0100: composed as they stand, and lower-cased one by one."""
+    return word.isalpha() and (word.isascii() or max(word) < "\u0100")
+
+
 class WordCoder:
     """Codes a text word by word, remembering recent words, where the coding allows it.
 
     It does where white space only parts words and leaves no trace, which two short texts
-    tell.  Two more tell whether case and a closing full stop or comma can be taken apart.
+    tell.  A few more tell whether case and closing punctuation can be taken apart.
     """
 
     def __init__(self, encode: Callable[[str], bytes]):
-        apart = encode("Ab") == encode("ab") and encode("ab.") + encode("ab,") == \
-            encode("ab") + encode(".") + encode("ab") + encode(",")
+        apart = encode("AbÉ") == encode("abé") and encode("abé.,") == encode("abé") + encode(".,") and \
+            encode("ab***") == encode("ab") + encode("***")
 
         class Seen(dict):
             def __missing__(self, word: str) -> bytes:
-                if apart and word[:-1].isalpha() and word.isascii() and (word[-1] in ".," or not word.islower()):
-                    code = self[word[:-1].lower()] + self[word[-1]] if word[-1] in ".," else self[word.lower()]
+                body = word.rstrip(string.punctuation) if apart else ""
+                if body and (body != word or not word.islower()) and plain_letters(body):
+                    code = self[body.lower()]
+                    if body != word:
+                        code += self[word[len(body):]]
                 else:
                     code = encode(word)
                 self[word] = code
@@ -70,7 +93,7 @@ class BpeTransducer:
         self.ranks = {p: i for i, p in enumerate(pairs)}
         self.lookahead = max((len(self.symbols(a + b)) for a, b in pairs), default=1)
         self.specials = {t.content: i for i, t in self.library.get_added_tokens_decoder().items()}
-        self.lowers = self.pieces("Ab") == ["ab"]
+        self.lowers = self.pieces("AbÉ") == [in_byte_letters("abé")]
         self._valid: dict[tuple[str, str], bool] = {}
         self._token: dict[str, bool] = {}
 
@@ -176,8 +199,8 @@ class BpeTransducer:
 
     def encode(self, text: str) -> list[str]:
         """Tokens of a text.  Special tokens written out in the text stay whole."""
-        if self.lowers and text.isascii() and text.isalpha():
-            return self.word(text.lower())
+        if self.lowers and plain_letters(text):
+            return self.word(in_byte_letters(text.lower()))
         out, at = [], 0
         while at < len(text):
             cuts = [(p, -len(s), s) for s in self.specials if (p := text.find(s, at)) >= 0]
@@ -193,13 +216,6 @@ class BpeTransducer:
         return [self.vocab[t] if t in self.vocab else self.specials[t] for t in tokens]
 
 
-def byte_letters() -> dict[str, int]:
-    """The letters that byte-level vocabularies write for bytes: printable ones as they are, the rest from U+0100."""
-    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    rest = [b for b in range(256) if b not in set(printable)]
-    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(rest)}
-
-
 class ByteDecoder:
     """Turns tokens into readable text piece by piece; characters may be split over tokens."""
 

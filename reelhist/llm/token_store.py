@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelhist.llm.bpe import WordCoder
+from reelhist.llm.bpe import WordCoder, in_byte_letters, plain_letters
 from reelhist.llm.common import prepare, text_or_empty
 
 SHARD_TOKENS = 1 << 20
@@ -33,11 +33,11 @@ class WaveletMatrix:
         values = np.asarray(values, dtype=np.uint16 if bits <= 16 else np.uint32)
         planes, zeros = [], []
         for level in range(bits - 1, -1, -1):
-            one = (values >> level & 1).astype(bool)
+            one = (values & values.dtype.type(1 << level)) != 0
             planes.append(np.packbits(one, bitorder="little"))
-            low = values[~one]
+            low = values[np.flatnonzero(~one)]
             zeros.append(len(low))
-            values = np.concatenate([low, values[one]])
+            values = np.concatenate([low, values[np.flatnonzero(one)]])
         return cls(len(values), planes, zeros)
 
     def __post_init__(self):
@@ -89,10 +89,10 @@ class WaveletMatrix:
         bits = len(self.planes)
         values = np.zeros(self.size, dtype=np.uint16 if bits <= 16 else np.uint32)
         for p in range(bits - 1, -1, -1):
-            one = np.unpackbits(self.planes[p], count=self.size, bitorder="little").astype(bool)
+            one = np.unpackbits(self.planes[p], count=self.size, bitorder="little").view(bool)
             up = np.empty_like(values)
-            up[~one] = values[:self.zeros[p]]
-            up[one] = values[self.zeros[p]:] | values.dtype.type(1 << (bits - 1 - p))
+            up[np.flatnonzero(~one)] = values[:self.zeros[p]]
+            up[np.flatnonzero(one)] = values[self.zeros[p]:] | values.dtype.type(1 << (bits - 1 - p))
             values = up
         return values
 
@@ -119,13 +119,13 @@ def write_tokens(docs: DataFrame, definition: str, path: str, end_id: int, shard
         tokenizer.no_padding()
         bits = max(int(tokenizer.get_vocab_size()) - 1, end_id).bit_length()
         splitter = tokenizer.pre_tokenizer
-        plain = splitter is not None and tokenizer.encode("ab", add_special_tokens=False).ids == \
-            [t.id for t in tokenizer.model.tokenize("ab")]
+        plain = splitter is not None and tokenizer.encode("abé", add_special_tokens=False).ids == \
+            [t.id for t in tokenizer.model.tokenize(in_byte_letters("abé"))]
 
         def ids_of(text: str) -> bytes:
-            # Lower-case ASCII words pass the normaliser and the splitter unchanged.
-            if plain and text.isascii() and text.isalpha() and text.islower():
-                return array.array("I", [t.id for t in tokenizer.model.tokenize(text)]).tobytes()
+            # Plain lower-case words pass the normaliser and the splitter unchanged.
+            if plain and plain_letters(text) and text == text.lower():
+                return array.array("I", [t.id for t in tokenizer.model.tokenize(in_byte_letters(text))]).tobytes()
             return array.array("I", tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
         coder = WordCoder(ids_of)

@@ -232,3 +232,13 @@ def test_pipeline_keeps_columns_and_drops_copies(spark, tmp_path, docs, texts):
     kept = {r.doc_id for r in table.collect()}
     assert {0, 8}.issubset(kept) and not kept & {1, 2, 3, 4, 5, 9} and table.count() == len(kept)
     assert corpus_pipeline.run(spark, str(tmp_path)).filter("n_tokens > 0").count() > 0
+
+
+def test_word_coder_equals_the_tokenizer_on_odd_words(definition):
+    tokenizer, transducer = Tokenizer.from_str(definition), bpe.BpeTransducer(definition)
+    coder = bpe.WordCoder(lambda text: np.array(transducer.ids(transducer.encode(text)), np.uint32).tobytes())
+    alphabet = "aAéÉß.'*,ś \n\t<|>9½µİΣςªŚ̸="
+    rng = random.Random(1)
+    words = ["".join(rng.choice(alphabet) for _ in range(rng.randint(1, 9))) for _ in range(5000)]
+    for text in [*words, "don't.", "É'LL", "<|endoftext|>.", "Ünï.,", "AB**", "ΣΑΣ."]:
+        assert np.frombuffer(coder(text), np.uint32).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
