@@ -463,20 +463,23 @@ def engagement_by_franchise(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.engagement_by_franchise(_replay(i), cat.backfill_catalog(i.snapshot(), i.rules))
 
 
+def append_metrics(stats: DataFrame, path: str) -> None:
+    """Add metric rows with their declared types; files of stored dates stay as they are."""
+    typed = stats.select(*[F.col(f.name).cast(f.dataType) for f in schemas.METRICS.fields])
+    typed.hint("rebalance", "data_date").write.mode("append").partitionBy("data_date").parquet(path)
+
+
 def typed_table_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The metric table written with declared types, partitioned by date, read back."""
-    stats = hist.replay(*_raw3(_inputs(spark, data_dir)))
+    """The metric table written with declared types by date, its latest date appended, read back."""
+    stats = _replay(_inputs(spark, data_dir))
     path = session.scratch_path(spark, "typed-metrics")
-    typed = stats.select(*[F.col(f.name).cast(f.dataType) for f in schemas.METRICS.fields])
-    typed.write.mode("append").partitionBy("data_date").parquet(path)
+    latest = met.latest_date_value(stats)
+    append_metrics(stats.where(F.col("data_date") < latest), path)
+    append_metrics(stats.where(F.col("data_date") == latest), path)
     back = spark.read.schema(schemas.METRICS).parquet(path)
     return back.select(*schemas.METRIC_COLUMNS)
 
 
-def _raw3(i: ld.Inputs):
-    return i.manifest, i.files, i.rows
-
-
 # Latest run against the stored state -------------------------------------------------------
 
 def _state_before_latest(i: ld.Inputs) -> tuple[DataFrame, DataFrame, str]:

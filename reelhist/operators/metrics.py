@@ -98,7 +98,9 @@ def run_metric_rows(observations: DataFrame, stats: DataFrame, *,
         new = new.withColumn("kind", F.lit("new"))
         old = old.withColumn("kind", F.lit("existing"))
     rows = new.unionByName(old)
-    return rows.join(stats.select(*KEY), KEY, "left_anti")
+    first = observations.select(F.min("data_date")).scalar()
+    stored = stats.where(F.col("data_date") >= first)  # leaves out the partitions of earlier dates
+    return rows.join(stored.select(*KEY), KEY, "left_anti")
 
 
 def carry_forward(state: DataFrame, run_date: Column) -> DataFrame:
@@ -113,7 +115,8 @@ def carry_forward(state: DataFrame, run_date: Column) -> DataFrame:
         F.lit(0).alias("likes_delta"), F.lit(0).alias("views_delta"),
         days_between(run_date, "data_date").alias("delta_days"), F.lit(1).alias("removed")))
     carried = carried.where(F.col("data_date").isNotNull())
-    return carried.join(state.select(*KEY), KEY, "left_anti")
+    stored = state.where(F.col("data_date") == run_date)
+    return carried.join(stored.select(*KEY), KEY, "left_anti")
 
 
 def run_stats(*parts: DataFrame) -> DataFrame:
