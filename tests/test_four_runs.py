@@ -1,4 +1,4 @@
-"""Jobs over four made-up runs, against rows worked out by hand."""
+"""Jobs over four made-up runs, against their expected rows."""
 
 import datetime as dt
 
