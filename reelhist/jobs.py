@@ -26,6 +26,7 @@ from reelhist.plans import reports as rep
 from reelhist.sources import manifest as mf
 from reelhist.sources.store import ParquetStore
 from reelhist.sources.tables import read_input, read_rules
+from reelhist.sources.workbooks import decode_workbooks
 from reelhist.streaming import ingest as stream
 
 
@@ -160,6 +161,18 @@ def approx_distinct_videos_per_channel(spark: SparkSession, data_dir: str) -> Da
     return rep.approx_distinct_videos_per_channel(_inputs(spark, data_dir).snapshot())
 
 
+def daily_views_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each video's views on every day between its first and last observation."""
+    return rep.daily_views_calendar(_inputs(spark, data_dir).snapshot())
+
+
+def release_curve_by_franchise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median views of each franchise's videos at each age in days."""
+    i = _inputs(spark, data_dir)
+    s = i.snapshot()
+    return rep.release_curve_by_franchise(rep.daily_views_calendar(s), cat.backfill_catalog(s, i.rules))
+
+
 # Manifest and files ------------------------------------------------------------------
 
 def read_manifest_latest_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -531,6 +544,46 @@ def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return ld.load_summary(ld.load_run(store, i, latest))
 
 
+def undo_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the run with the most failed downloads out of the tables; return the metric table."""
+    i = _inputs(spark, data_dir)
+    store = ParquetStore(spark, session.scratch_path(spark, "store"))
+    ld.backfill(store, i)
+    worst = rep.fetch_status_by_run(i.manifest).orderBy(F.desc("n_failed"), "run_id").first()
+    ld.undo_run(store, i, worst["run_id"])
+    return store.metrics()
+
+
+def load_collector_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load a collector's raw files into the three tables; return metric rows with their videos' tags.
+
+    Workbooks that cannot be read, are empty or are missing are written to a
+    table of their own, and the rest is loaded.
+    """
+    session.prepare(spark)
+    raw = spark.read.parquet(f"{data_dir.rstrip('/')}/collector_files.parquet")
+    raw = raw.withColumn("path", tx.normalize_path("path"))
+    store = ParquetStore(spark, session.scratch_path(spark, "folder-store"))
+    _load_folder(store, raw)
+    videos = store.catalog().select("yt_reel_id", "reel_name", "cartoon", "cartoon_collection")
+    return store.metrics().join(videos, "yt_reel_id", "left")
+
+
+def _load_folder(store: ParquetStore, raw: DataFrame) -> DataFrame:
+    """Load the runs of a folder that the store lacks; return the workbooks that gave no rows, and why."""
+    manifest = _materialize(mf.decode_manifests(raw.where(F.col("path").startswith("./manifests/"))), "manifest")
+    books = _materialize(decode_workbooks(raw.where(F.col("path").endswith(".xlsx"))), "workbooks")
+    rows = books.where(~F.col("unreadable")).drop("unreadable")
+    files = raw.select("path", F.col("modified").cast("timestamp_ntz").alias("modified"),
+                       F.octet_length("content").cast("long").alias("size_bytes"))
+    broken = books.where("unreadable").select("path", F.lit("unreadable file").alias("_broken"))
+    problems = snap.snapshot_problems(manifest, files, rows).join(broken, "path", "left").select(
+        "run_id", "line_no", "path", F.coalesce("_broken", "problem").alias("problem"))
+    problems = _materialize(problems, "workbook-problems")
+    stream.apply_runs(store, ld.Inputs(manifest, files, rows, read_rules(raw)))
+    return problems
+
+
 # Streams ------------------------------------------------------------------------------------
 
 def _stream_paths(spark: SparkSession, purpose: str) -> tuple[str, str]:

@@ -44,19 +44,44 @@ class Inputs:
         return Inputs(self.manifest.where(F.col("run_id") < F.lit(run_id)), self.files,
                       self.rows, self.rules)
 
+    def without(self, run_id: str) -> "Inputs":
+        """The inputs as if ``run_id`` had never been collected."""
+        return Inputs(self.manifest.where(F.col("run_id") != F.lit(run_id)), self.files, self.rows, self.rules)
+
 
 def backfill(store: ParquetStore, inputs: Inputs) -> None:
     """Load every run of ``inputs`` into an empty store as one published batch."""
     if store.published():
         raise ValueError("the store already holds runs; load further ones with load_run")
-    runs = [r["run_id"] for r in inputs.manifest.select("run_id").distinct().collect()]
-    attempt = store.start(sorted(runs))
+    store.publish(*_write_all(store, inputs))
+
+
+def undo_run(store: ParquetStore, inputs: Inputs, run_id: str) -> bool:
+    """Take a loaded run back out of all three tables; whether there was anything to undo.
+
+    Every later run compares itself with the rows before it and keeps removed
+    flags, so the tables are built anew from the other loaded runs and
+    replace the old ones at once.  Leave the run's lines out of later loads.
+    """
+    loaded = store.published()
+    if run_id not in loaded:
+        return False
+    others = inputs.without(run_id)
+    kept = others.manifest.where(F.col("run_id") <= F.lit(max(loaded)))
+    store.publish_rebuilt(*_write_all(store, Inputs(kept, inputs.files, inputs.rows, inputs.rules)))
+    return True
+
+
+def _write_all(store: ParquetStore, inputs: Inputs) -> tuple[list[str], str]:
+    """Write the tables that all runs of ``inputs`` give; return the runs and the unpublished attempt."""
+    runs = sorted(r["run_id"] for r in inputs.manifest.select("run_id").distinct().collect())
+    attempt = store.start(runs)
     snapshot_df = store.stage(inputs.snapshot(), attempt, "snapshot")
     store.write_catalog(cat.as_catalog(cat.backfill_catalog(snapshot_df, inputs.rules)), attempt)
     chan = mem.channel_runs(snapshot_df, inputs.manifest, inputs.files, inputs.rows)
     store.write_membership(mem.history(snapshot_df, chan), attempt)
     store.write_metrics(hist.replay(inputs.manifest, inputs.files, inputs.rows), attempt)
-    store.publish(sorted(runs), attempt)
+    return runs, attempt
 
 
 ACTIONS = ["catalog_insert", "membership_open", "membership_close", "metric_new",

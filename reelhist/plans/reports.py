@@ -315,3 +315,36 @@ def fetch_status_by_run(manifest: DataFrame) -> DataFrame:
         F.count("*").alias("n_lines"),
         F.count(F.when(F.col("flag") == snap.OK, 1)).alias("n_ok"),
         F.count(F.when(F.col("flag") == snap.FAILED, 1)).alias("n_failed"))
+
+
+# Calendar ------------------------------------------------------------------------
+
+def daily_views_calendar(snapshot: DataFrame) -> DataFrame:
+    """Views of each video on every day from its first to its last observation.
+
+    Days between two observations lie on the straight line between them.
+    """
+    seen = snapshot.where(F.col("views").isNotNull()).groupBy("yt_reel_id", "data_date").agg(F.max("views").alias("views"))
+    order = Window.partitionBy("yt_reel_id").orderBy("data_date")
+    spans = seen.select("*", F.lead("views").over(order).alias("_next"),
+                        F.coalesce(F.datediff(F.lead("data_date").over(order), "data_date"), F.lit(1)).alias("_days"))
+    days = spans.withColumn("_day", F.explode(F.sequence(F.lit(0), F.col("_days") - 1)))
+    rise = F.coalesce(F.col("_next") - F.col("views"), F.lit(0)) * F.col("_day") / F.col("_days")
+    return days.select("yt_reel_id", F.date_add("data_date", F.col("_day")).alias("day"),
+                       (F.col("views") + rise).cast("double").alias("views_est"), (F.col("_day") == 0).alias("observed"))
+
+
+def release_curve_by_franchise(calendar: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per franchise tag and age in days: videos of that age and their median views.
+
+    The median is taken from rows sorted by views, which can spill to disk; an
+    aggregate would keep every distinct value of a popular tag in memory.
+    """
+    dated = catalog.where(F.col("date").isNotNull()).select("yt_reel_id", "cartoon", "date")
+    aged = calendar.join(dated, "yt_reel_id").select(
+        "cartoon", F.datediff("day", "date").cast("long").alias("age_days"), "views_est").where("age_days >= 0")
+    group = Window.partitionBy("cartoon", "age_days")
+    ranked = aged.select("*", F.row_number().over(group.orderBy("views_est")).alias("_at"),
+                         F.count("*").over(group).alias("n_videos"))
+    middle = ranked.where("2 * _at BETWEEN n_videos AND n_videos + 2")
+    return middle.groupBy("cartoon", "age_days", "n_videos").agg(F.avg("views_est").alias("median_views"))
