@@ -19,6 +19,8 @@ PROBES = 22
 # One more chunk of every bucket per so many vectors, and per so many queries.
 INDEX_CHUNK = 200_000
 QUERY_CHUNK = 50_000
+# Vectors a task compares at a time with the queries whose buckets held too few.
+SCAN_CHUNK = 20_000
 
 
 @dataclass
@@ -79,6 +81,8 @@ def _cell_key(cells: np.ndarray) -> np.ndarray:
 def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = PROBES, seed: int = 0) -> DataFrame:
     """The ``k`` rows of ``vectors`` with the largest inner product found for each query, itself left out.
 
+    With fewer than ``k`` other rows, all of them come back.
+
     Both tables have ``vec_id`` and ``embedding`` (an array of numbers); queries are rows of
     ``vectors``.  Returns ``query_id, rank, vec_id, score``, nearest first, ties to the smaller id.
 
@@ -87,8 +91,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = P
     every table of buckets.  Candidates are compared exactly, in double precision.
 
     Vectors that are null, zero or hold a null or non-finite number take no part, nor do
-    those of another length than the most common one.  With no more than ``k`` candidates
-    in the visited buckets, fewer rows come back.
+    those of another length than the most common one.  A query whose visited buckets hold
+    too few rows is compared with every vector instead.
     """
     spark = prepare(vectors.sparkSession)
     clean = stage(_usable(vectors), "vectors")
@@ -98,8 +102,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = P
         return spark.createDataFrame([], schema)
     clean = clean.filter(F.size("v") == sizes.d)
     norm = F.sqrt(F.aggregate("v", F.lit(0.0), lambda a, x: a + x * x))
-    distinct = stage(clean.groupBy("v").agg(F.min("vec_id").alias("rep")), "distinct-vectors")
-    count, longest = distinct.agg(F.count("*"), F.max(norm)).first()
+    distinct = stage(clean.groupBy("v").agg(F.min("vec_id").alias("rep"), F.count("*").alias("rows")), "distinct-vectors")
+    count, total, longest = distinct.agg(F.count("*"), F.sum("rows"), F.max(norm)).first()
     asked = (_usable(queries).join(distinct, "v").select(F.col("vec_id").alias("query_id"), "rep"))
     asked = stage(asked, "queries")
     asked_reps = distinct.join(asked.select("rep").distinct(), "rep")
@@ -107,24 +111,23 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = P
     hashes = share(spark, StableHash.draw(sizes.d, longest, seed=seed))
     parts, query_parts = 1 + count // INDEX_CHUNK, 1 + asked.count() // QUERY_CHUNK
 
-    def place(batches, probing: bool):
-        own_hashes = hashes()
-        for pdf in batches:
-            if not len(pdf):
-                continue
-            x = np.stack(pdf["v"].to_numpy()).astype(np.float64)
-            ids = pdf["rep"].to_numpy()
-            keys = own_hashes.probes(x, probes) if probing else own_hashes.buckets(x)[:, :, None]
-            own, other = (query_parts, parts) if probing else (parts, query_parts)
-            for t, c in itertools.product(range(keys.shape[1]), range(other)):
+    def deal(table: DataFrame, buckets_of, own_parts: int, other_parts: int) -> DataFrame:
+        """Each vector once per bucket and chunk of the other side; ``buckets_of`` gives rows x tables x buckets."""
+
+        def place(batches):
+            for pdf in batches:
+                if not len(pdf):
+                    continue
+                x = np.stack(pdf["v"].to_numpy()).astype(np.float64)
+                ids = pdf["rep"].to_numpy()
+                own = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)).astype(np.int64) % own_parts
+                keys = buckets_of(x)
                 n = keys.shape[2]
-                yield pd.DataFrame({"t": t, "bucket": keys[:, t].ravel(), "own": np.repeat(ids % own, n), "other": c,
-                                    "rep": np.repeat(ids, n), "x": np.repeat([r.tobytes() for r in x], n)})
+                for t, c in itertools.product(range(keys.shape[1]), range(other_parts)):
+                    yield pd.DataFrame({"t": t, "bucket": keys[:, t].ravel(), "own": np.repeat(own, n), "other": c,
+                                        "rep": np.repeat(ids, n), "x": np.repeat([r.tobytes() for r in x], n)})
 
-    columns = "t int, bucket long, own int, other int, rep long, x binary"
-    index = distinct.mapInPandas(lambda b: place(b, False), columns)
-    probed = (asked_reps.mapInPandas(lambda b: place(b, True), columns)
-              .select("t", "bucket", F.col("other").alias("own"), F.col("own").alias("other"), "rep", "x"))
+        return table.select("rep", "v").mapInPandas(place, "t int, bucket long, own int, other int, rep long, x binary")
 
     def compare(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -141,12 +144,28 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, probes: int = P
                                            "score": np.take_along_axis(score, best, axis=1).ravel()}))
         return pd.concat(found) if found else pd.DataFrame({"query": [], "rep": [], "score": []})
 
-    keys = ["t", "bucket", "own", "other"]
-    found = (index.groupBy(*keys).cogroup(probed.groupBy(*keys))
-             .applyInPandas(compare, "query long, rep long, score double")
-             .groupBy("query", "rep").agg(F.max("score").alias("score")))
-    first = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "rep"))
-    found = found.withColumn("n", first).filter(F.col("n") <= k + 1).drop("n")
+    def matches(index: DataFrame, asking: DataFrame) -> DataFrame:
+        keys = ["t", "bucket", "own", "other"]
+        asking = asking.select("t", "bucket", F.col("other").alias("own"), F.col("own").alias("other"), "rep", "x")
+        return (index.groupBy(*keys).cogroup(asking.groupBy(*keys))
+                .applyInPandas(compare, "query long, rep long, score double"))
+
+    def best_of(pairs: DataFrame) -> DataFrame:
+        first = F.row_number().over(Window.partitionBy("query").orderBy(F.desc("score"), "rep"))
+        return (pairs.groupBy("query", "rep").agg(F.max("score").alias("score"))
+                .withColumn("n", first).filter(F.col("n") <= k + 1).drop("n"))
+
+    found = stage(best_of(matches(deal(distinct, lambda x: hashes().buckets(x)[:, :, None], parts, query_parts),
+                                  deal(asked_reps, lambda x: hashes().probes(x, probes), query_parts, parts))), "found")
+    held = found.join(distinct.select("rep", "rows"), "rep").groupBy("query").agg(F.sum("rows").alias("held"))
+    short = stage(asked_reps.join(held, F.col("rep") == F.col("query"), "left")
+                  .filter(F.coalesce("held", F.lit(0)) < min(k + 1, total)).select("rep", "v"), "short-queries")
+    few = short.count()
+    if few:
+        blocks, query_blocks = 1 + count // SCAN_CHUNK, 1 + few // QUERY_CHUNK
+        everywhere = lambda x: np.zeros((len(x), 1, 1), np.int64)
+        found = best_of(found.unionByName(matches(deal(distinct, everywhere, blocks, query_blocks),
+                                                  deal(short, everywhere, query_blocks, blocks))))
 
     member = F.row_number().over(Window.partitionBy("v").orderBy("vec_id"))
     members = (clean.withColumn("n", member).filter(F.col("n") <= k + 1).join(distinct, "v").select("rep", "vec_id"))

@@ -188,6 +188,19 @@ def test_nearest_recall_and_ties(spark):
     assert nearest.nearest(vectors.limit(0), vectors.limit(0)).count() == 0
 
 
+def test_every_query_gets_all_its_rows(spark):
+    x = np.random.default_rng(4).normal(size=(400, 16))
+    x[399] *= 50  # the cells follow the longest vector
+    for n, vectors in ((15, x[:15]), (21, x[:21]), (400, x)):
+        table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+        found = {}
+        for r in nearest.nearest(table, table).orderBy("query_id", "rank").collect():
+            found.setdefault(r.query_id, []).append(r.vec_id)
+        assert {q: len(f) for q, f in found.items()} == dict.fromkeys(range(n), min(20, n - 1))
+        if n <= 21:
+            assert all(f == sorted(set(range(n)) - {q}, key=lambda i: -(vectors[i] @ vectors[q])) for q, f in found.items())
+
+
 def test_toxicity_learns_and_keeps_clean_texts(spark, empty):
     # Insults and labels are made up for the test.
     rows = [(i, made_up(i, 50) + (" you foolbert" if i % 4 == 0 else ""), int(i % 4 == 0)) for i in range(400)]
