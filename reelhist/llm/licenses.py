@@ -41,10 +41,11 @@ EXAMPLES = {
            "The apache helicopter landed near the village", "She studied at MIT and works in Boston",
            "The restaurant was granted a liquor license by the city", "Permission to use the hall is required",
            "Licensed under the terms agreed by both parties", "This license may be revoked at any time",
-           "Released under a license of its own", "The public version of the work was released in May"],
+           "Released under a license of its own", "The public version of the work was released in May",
+           "Er kommt mit dem Zug", "Sie spricht mit ihr"],
 }
-# Every notice holds one of these; paragraphs without them are not scored.
-STEMS = ["licen", "redistribut", "hereby granted", "gnu "]
+# Words of most ordinary lines, which therefore should not be what gets a line scored.
+COMMON = ["the", "of", "and", "this", "is", "in", "to", "a", "it", "or", "are", "can", "you", "with", "by", "any", "use", "work", "free", "from"]
 
 _PARTS = r"[^a-z]+"
 
@@ -99,6 +100,23 @@ def train(examples: dict[str, list[str]] = EXAMPLES) -> LicenseModel:
     return model
 
 
+def telling_words(model: LicenseModel) -> list[str]:
+    """Words of which a text must hold one to be anything but ordinary for the model.
+
+    Without them, all other n-grams that speak for a family, taken together, do not make
+    up for the head start of ordinary text.  Common words are only added where that needs them.
+    """
+    ahead = model.weights - model.weights[:, [model.families.index(NONE)]]
+    others = [i for i, f in enumerate(model.families) if f != NONE]
+    common = [w for w in COMMON if w in model.grams]
+    words = {g for g in model.grams if " " not in g} - set(common)
+    while True:
+        rest = [i for i, g in enumerate(model.grams) if words.isdisjoint(g.split(" "))]
+        if not common or (np.maximum(ahead[rest], 0).sum(axis=0) + ahead[-1])[others].max() < 0:
+            return sorted(words)
+        words.add(common.pop())
+
+
 def license_notices(docs: DataFrame, model: LicenseModel | None = None, text_col: str = "text") -> Column:
     """An array column of the notices in a text: ``family, score, paragraph``, in the text's order.
 
@@ -137,8 +155,8 @@ def license_notices(docs: DataFrame, model: LicenseModel | None = None, text_col
         return F.struct(F.when((family == NONE) | ((p >= model.least) & alike), family).otherwise(UNKNOWN).alias("family"),
                         p.alias("score"), x["line"].alias("paragraph"))
 
-    stems = "(?i)" + "|".join(STEMS)
-    lines = F.filter(F.split(text_or_empty(text_col), r"[\n\r]+"), lambda s: s.rlike(stems))
+    telling = rf"(?<![a-z])(?:{'|'.join(telling_words(model))})(?![a-z])"
+    lines = F.filter(F.split(text_or_empty(text_col), r"[\n\r]+"), lambda s: F.lower(s).rlike(telling))
     notices = F.filter(F.transform(F.transform(F.transform(lines, score), judge), decide), lambda r: r["family"] != NONE)
     empty = F.array().cast("array<struct<family: string, score: double, paragraph: string>>")
-    return F.when(text_or_empty(text_col).rlike(stems), notices).otherwise(empty)
+    return F.when(F.lower(text_or_empty(text_col)).rlike(telling), notices).otherwise(empty)

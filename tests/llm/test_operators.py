@@ -227,12 +227,20 @@ def test_languages(spark, empty):
 def test_license_notices(spark):
     lines = {"Some words\nReleased under the MIT License.\nmore": ["mit"], "licensed under the apache license, version 2.0": ["apache"],
              "This work is licensed under the GNU General Public License, version 3": ["gpl"], "Licensed under CC BY-NC 4.0": ["cc-by-nc"],
+             "Distributed under CC BY 4.0": ["cc-by"], "Released under GPL version 2": ["gpl"],
+             "Available under the Mozilla Public License": ["mpl"], "Er kam mit dem Hund": [],
              "His driver license was lost": [], "": [], None: []}
     table = spark.createDataFrame([(k,) for k in lines], "text string")
     got = {r.text: [n.family for n in r.n] for r in table.select("text", licenses.license_notices(table).alias("n")).collect()}
     assert got == lines
-    for family, examples in licenses.EXAMPLES.items():
-        assert family == licenses.NONE or all(any(s in e.lower() for s in licenses.STEMS) for e in examples)
+
+
+def test_texts_without_telling_words_are_ordinary():
+    model, rng = licenses.train(), random.Random(7)
+    telling = set(licenses.telling_words(model))
+    rest = [g for g in model.grams if telling.isdisjoint(g.split(" "))]
+    for text in [" . ".join(rest), *(" . ".join(rng.sample(rest, rng.randint(1, len(rest)))) for _ in range(300))]:
+        assert model.families[int(model.probabilities(text).argmax())] == licenses.NONE
 
 
 def test_pipeline_keeps_columns_and_drops_copies(spark, tmp_path, docs, texts):
