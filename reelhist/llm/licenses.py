@@ -120,9 +120,11 @@ def telling_words(model: LicenseModel) -> list[str]:
 def license_notices(docs: DataFrame, model: LicenseModel | None = None, text_col: str = "text") -> Column:
     """An array column of the notices in a text: ``family, score, paragraph``, in the text's order.
 
-    Paragraphs are lines.  The family with the highest probability holds if that reaches
-    the model's limit and the paragraph has half the n-grams of one of the family's
-    templates; else a paragraph that is more like a notice than like ordinary text is
+    Each line is judged alone and together with the next one, as notices are often wrapped.
+    Two lines count as one notice where together they name a family that neither names alone,
+    or name it more surely than one of them while the other would be unknown.  The family with the highest probability holds if that reaches
+    the model's limit and the lines have half the n-grams of one of the family's
+    templates; else what is more like a notice than like ordinary text is
     ``unknown``.  Null and empty texts give an empty array.  All of it runs as Spark
     expressions within the row, so nothing is shuffled.
     """
@@ -135,11 +137,36 @@ def license_notices(docs: DataFrame, model: LicenseModel | None = None, text_col
     templates = F.array(*[F.array(*[F.array(*[F.lit(g) for g in sorted(ngrams(t))]) for t in EXAMPLES[f]])
                           for f in model.families])
 
-    def score(line: Column) -> Column:
-        words = F.filter(F.split(F.lower(line), _PARTS), lambda w: w != "")
-        pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))),
-                           lambda a, b: F.concat_ws(" ", a, F.coalesce(b, F.lit(""))))
-        return F.struct(line.alias("line"), F.array_distinct(F.concat(words, pairs)).alias("grams"))
+    known = sorted({*model.grams, *(g for f in model.families for t in EXAMPLES[f] for g in ngrams(t))})
+    known_words = sorted({w for g in known for w in g.split(" ")})
+    telling = telling_words(model)
+
+    def bound(value: Column, body) -> Column:
+        """``body`` of a value that is worked out only once."""
+        return F.element_at(F.transform(F.array(value), body), 1)
+
+    def read(line: Column) -> Column:
+        def parts(words: Column) -> Column:
+            pairs = F.zip_with(words, F.slice(words, 2, F.greatest(F.size(words), F.lit(1))),
+                               lambda a, b: F.when(a.isin(known_words) & b.isin(known_words), F.concat_ws(" ", a, b)))
+            grams = F.concat(F.filter(words, lambda w: w.isin(known_words)), F.filter(pairs, lambda p: p.isin(known)))
+            return F.struct(line.alias("line"), F.array_distinct(grams).alias("grams"), F.get(words, F.lit(0)).alias("first"),
+                            F.get(words, F.size(words) - 1).alias("last"))
+
+        return bound(F.filter(F.split(F.lower(line), _PARTS), lambda w: w != ""), parts)
+
+    def with_next(lines: Column) -> Column:
+        units = F.transform(lines, lambda x, i: F.struct(i.alias("at"), x.alias("here"), F.get(lines, i + 1).alias("next")))
+        tells = lambda x: F.exists(x["grams"], lambda g: g.isin(telling))
+        return F.filter(units, lambda u: tells(u["here"]) | tells(u["next"]))
+
+    def candidates(u: Column) -> Column:
+        """The line, both lines and the next line."""
+        here, after = u["here"], u["next"]
+        more = F.coalesce(after["grams"], F.array().cast("array<string>"))
+        both = F.array_distinct(F.concat(here["grams"], more, F.array(F.concat_ws(" ", here["last"], after["first"]))))
+        return F.array(*[F.struct(line.alias("line"), grams.alias("grams")) for line, grams in (
+            (here["line"], here["grams"]), (F.concat_ws("\n", here["line"], after["line"]), both), (after["line"], more))])
 
     def judge(x: Column) -> Column:
         z = F.aggregate(F.filter(x["grams"], lambda g: F.map_contains_key(weights, g)), bias,
@@ -155,8 +182,22 @@ def license_notices(docs: DataFrame, model: LicenseModel | None = None, text_col
         return F.struct(F.when((family == NONE) | ((p >= model.least) & alike), family).otherwise(UNKNOWN).alias("family"),
                         p.alias("score"), x["line"].alias("paragraph"))
 
-    telling = rf"(?<![a-z])(?:{'|'.join(telling_words(model))})(?![a-z])"
-    lines = F.filter(F.split(text_or_empty(text_col), r"[\n\r]+"), lambda s: F.lower(s).rlike(telling))
-    notices = F.filter(F.transform(F.transform(F.transform(lines, score), judge), decide), lambda r: r["family"] != NONE)
+    def gather(found: Column, u: Column) -> Column:
+        here, both, after = (u["judged"][i] for i in range(3))
+        named = lambda x: ~x["family"].isin(NONE, UNKNOWN)
+        weaker = lambda x, other: ~named(x) | (x["score"] < both["score"]) & (
+            (x["family"] != both["family"]) | (other["family"] == UNKNOWN))
+        wrapped = named(both) & weaker(here, after) & weaker(after, here) & ~(named(here) & named(after))
+        vague = (both["family"] == UNKNOWN) & (here["family"] == NONE) & (after["family"] == NONE)
+        add = lambda until, notice: F.struct(until.alias("until"), F.concat(found["notices"], F.array(notice)).alias("notices"))
+        return (F.when(u["at"] <= found["until"], found).when(wrapped, add(u["at"] + 1, both))
+                .when(vague, add(found["until"], both)).when(here["family"] != NONE, add(found["until"], here)).otherwise(found))
+
+    text = text_or_empty(text_col)
+    units = bound(F.transform(F.split(text, r"\r\n|[\n\r]"), read), with_next)
+    judged = F.transform(units, lambda u: F.struct(
+        u["at"].alias("at"), F.transform(F.transform(candidates(u), judge), decide).alias("judged")))
     empty = F.array().cast("array<struct<family: string, score: double, paragraph: string>>")
-    return F.when(F.lower(text_or_empty(text_col)).rlike(telling), notices).otherwise(empty)
+    notices = F.aggregate(judged, F.struct(F.lit(-1).alias("until"), empty.alias("notices")), gather, lambda found: found["notices"])
+    worth = F.lower(text).rlike(rf"(?<![a-z])(?:{'|'.join(telling)})(?![a-z])")
+    return F.when(worth, notices).otherwise(empty)

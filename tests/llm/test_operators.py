@@ -228,6 +228,10 @@ def test_license_notices(spark):
     lines = {"Some words\nReleased under the MIT License.\nmore": ["mit"], "licensed under the apache license, version 2.0": ["apache"],
              "This work is licensed under the GNU General Public License, version 3": ["gpl"], "Licensed under CC BY-NC 4.0": ["cc-by-nc"],
              "Distributed under CC BY 4.0": ["cc-by"], "Released under GPL version 2": ["gpl"],
+             "Licensed under the GNU\nLesser General Public License, version 3\nand more": ["lgpl"],
+             "A work licensed under a Creative Commons Attribution-\r\nNonCommercial License": ["cc-by-nc"],
+             "Released under the MIT License\nLicensed under the Apache License": ["mit", "apache"],
+             "Released under the MIT License\nThe apache helicopter landed": ["mit"],
              "Available under the Mozilla Public License": ["mpl"], "Er kam mit dem Hund": [],
              "His driver license was lost": [], "": [], None: []}
     table = spark.createDataFrame([(k,) for k in lines], "text string")
