@@ -100,6 +100,11 @@ def _common_levels(texts: DataFrame) -> np.ndarray:
     return np.clip(np.ceil(4 * np.log2(np.maximum(total, 1) / ordinary)), 0, 63).astype(np.uint8)
 
 
+def row_key(text_col: str = "text") -> Column:
+    """Tells rows apart that share an id, or have none, by their text."""
+    return F.xxhash64(F.col("doc_id").cast("long"), text_or_empty(text_col))
+
+
 def near_duplicates(docs: DataFrame, percent: int = 80, text_col: str = "text") -> DataFrame:
     """One row per document: ``doc_id, n_shingles, component_id``.
 
@@ -112,10 +117,16 @@ def near_duplicates(docs: DataFrame, percent: int = 80, text_col: str = "text")
     pairs of sets from different components that could still be similar are compared, so no
     link between components is lost, while a large family costs its size, not its square.
 
-    Rows without an id never name a component.  Rows that repeat an id are one document each.
+    Rows without an id link like others but never name a component.  Rows that repeat an id
+    are one document each.
     """
+    return near_groups(docs, percent, text_col).select("doc_id", "n_shingles", "component_id")
+
+
+def near_groups(docs: DataFrame, percent: int = 80, text_col: str = "text") -> DataFrame:
+    """``near_duplicates`` with each row's ``row_key`` and whether it is the one of its component that is ``kept``."""
     spark = prepare(docs.sparkSession)
-    texts = docs.select("doc_id", text_or_empty(text_col).alias("text"))
+    texts = docs.select("doc_id", row_key(text_col).alias("row_key"), text_or_empty(text_col).alias("text"))
     common = spark.sparkContext.broadcast(_common_levels(texts.select("text")))
 
     def sketch(batches):
@@ -130,14 +141,15 @@ def near_duplicates(docs: DataFrame, percent: int = 80, text_col: str = "text")
                 firsts.append(order[:n + 1 - -(-n * percent // 100)].tobytes() if n else b"")
                 cells.append(np.bincount(order & (_CELLS - 1), minlength=_CELLS).astype(np.int32).tobytes() if n else b"")
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array([None if s is None else s & (1 << 63) - 1 for s in sets], pa.int64()),
+                [batch.column("doc_id"), batch.column("row_key"), pa.array([None if s is None else s & (1 << 63) - 1 for s in sets], pa.int64()),
                  pa.array(sizes, pa.int64()), pa.array(firsts, pa.binary()), pa.array(cells, pa.binary())],
-                names=["doc_id", "set_id", "n", "firsts", "cells"])
+                names=["doc_id", "row_key", "set_id", "n", "firsts", "cells"])
 
     texts = texts.withColumn("doc_id", F.col("doc_id").cast("long"))
-    rows = stage(texts.mapInArrow(sketch, "doc_id long, set_id long, n long, firsts binary, cells binary"), "shingle-sets")
-    named = rows.filter("n > 0").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    sets = stage(rows.join(named, ["set_id", "doc_id"]).dropDuplicates(["set_id"]), "distinct-sets")
+    rows = stage(texts.mapInArrow(sketch, "doc_id long, row_key long, set_id long, n long, firsts binary, cells binary"),
+                 "shingle-sets")
+    named = rows.filter("n > 0").groupBy("set_id").agg(F.min("row_key").alias("row_key"))
+    sets = stage(rows.join(named, ["set_id", "row_key"]).dropDuplicates(["set_id"]), "distinct-sets")
 
     def postings(batches):
         for pdf in batches:
@@ -182,10 +194,12 @@ def near_duplicates(docs: DataFrame, percent: int = 80, text_col: str = "text")
         found = stage(components(links.unionByName(more)), "components")
 
     label = F.coalesce("component", "set_id")
-    labelled = rows.select("doc_id", "set_id", "n").join(found, rows.set_id == found.node, "left").withColumn("label", label)
-    lowest = labelled.filter("label is not null").groupBy("label").agg(F.min("doc_id").alias("lowest"))
+    labelled = rows.select("doc_id", "row_key", "set_id", "n").join(found, rows.set_id == found.node, "left").withColumn("label", label)
+    place = F.struct(col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
+    lowest = labelled.filter("label is not null").groupBy("label").agg(F.min(place).alias("lowest"))
     return labelled.join(lowest, "label", "left").select(
-        "doc_id", col("n").alias("n_shingles"), F.coalesce("lowest", "doc_id").alias("component_id"))
+        "doc_id", col("n").alias("n_shingles"), F.coalesce("lowest.doc_id", "doc_id").alias("component_id"),
+        "row_key", (col("lowest").isNull() | (col("lowest.row_key") == col("row_key"))).alias("kept"))
 
 
 def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, common, percent: int) -> DataFrame:
@@ -207,7 +221,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, common, percen
             .mapInPandas(possible, "a long, b long, n_a long, n_b long"))
     kept = stage(kept, "possible-pairs")
     wanted = kept.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
-    wanted = sets.select("set_id", "doc_id", "n").join(wanted, "set_id")
+    wanted = sets.select("set_id", "row_key", "n").join(wanted, "set_id")
 
     def cut(batches):
         rolling = Rolling(_CHUNK, fold=True)
@@ -220,7 +234,7 @@ def _similar(pairs: DataFrame, sets: DataFrame, texts: DataFrame, common, percen
                     yield pa.RecordBatch.from_pydict({"set_id": pa.array([set_id] * _FRAGMENTS, pa.int64()),
                                                       "fragment": pa.array(range(_FRAGMENTS), pa.int32()), "grams": parts})
 
-    fragments = stage(texts.join(wanted, "doc_id").select("set_id", "n", "text")
+    fragments = stage(texts.join(wanted, "row_key").select("set_id", "n", "text")
                       .mapInArrow(cut, "set_id long, fragment int, grams binary")
                       .dropDuplicates(["set_id", "fragment"]), "fragments")
 

@@ -100,6 +100,15 @@ def test_near_duplicates(docs, texts, empty):
     assert ngram_join.near_duplicates(empty).count() == 0
 
 
+def test_near_duplicates_link_through_rows_without_id(spark):
+    words = made_up(8, 100).split(" ")
+    changed = lambda *at: " ".join("changed" if i in at else w for i, w in enumerate(words))
+    # The outer two are similar enough to the middle one only.
+    rows = [(1, changed(20)), (None, changed(20, 70)), (2, changed(70, 40))]
+    got = ngram_join.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert [r.component_id for r in got] == [1, 1, 1]
+
+
 def test_mix_meets_targets(spark, empty):
     rows = [(i, made_up(i, 30 + i % 50), f"s{i % 5}" if i % 7 else None) for i in range(400)] + [(None, None, "s1")]
     got = mixing.mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
