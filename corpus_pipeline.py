@@ -29,10 +29,12 @@ def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """The first document of each group of near duplicates."""
-    found = ngram_join.near_duplicates(docs)
-    dropped = found.filter("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    """The first document of each group of near duplicates; rows that share an id are told apart by their text."""
+    found = ngram_join.near_groups(docs)
+    dropped = found.filter("not kept").select(F.col("doc_id").alias("__id"), F.col("row_key").alias("__dropped")).distinct()
+    keyed = docs.withColumn("__key", ngram_join.row_key())
+    same = (keyed["__key"] == dropped["__dropped"]) & keyed["doc_id"].eqNullSafe(dropped["__id"])
+    return keyed.join(dropped, same, "left_anti").select(docs.columns)
 
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

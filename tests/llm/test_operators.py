@@ -268,6 +268,13 @@ def test_pipeline_keeps_columns_and_drops_copies(spark, tmp_path, docs, texts):
     assert corpus_pipeline.run(spark, str(tmp_path)).filter("n_tokens > 0").count() > 0
 
 
+def test_near_copies_go_but_not_others_of_their_id(spark, tmp_path):
+    text, other = made_up(9, 100), made_up(10, 100)
+    rows = [(1, text), (5, text + " more"), (5, other), (None, text + " again")]
+    got = corpus_pipeline.drop_near_copies(spark, spark.createDataFrame(rows, "doc_id long, text string"), str(tmp_path))
+    assert sorted(map(tuple, got.collect())) == [(1, text), (5, other)]
+
+
 def test_word_coder_equals_the_tokenizer_on_odd_words(definition):
     tokenizer, transducer = Tokenizer.from_str(definition), bpe.BpeTransducer(definition)
     coder = bpe.WordCoder(lambda text: np.array(transducer.ids(transducer.encode(text)), np.uint32).tobytes())
