@@ -1,8 +1,7 @@
 """Reports over snapshots, the metric history, the catalog and memberships.
 
-Each function takes DataFrames and returns one; none collects data.  Global
-rankings are over one row per channel; everything else is grouped by keys
-that keep groups small (a video, a (run, channel) pair, a date).
+Each function takes DataFrames and returns one; none collects data.  Rows are
+grouped by keys that keep groups small (a video, a (run, channel) pair, a date).
 """
 
 from __future__ import annotations
@@ -12,6 +11,7 @@ from pyspark.sql import functions as F
 
 from reelhist.functions import text as tx
 from reelhist.operators import snapshot as snap
+from reelhist.operators.ranking import with_place
 
 WORD_SPLIT = f"{tx.WHITESPACE_CLASS}+"
 
@@ -97,10 +97,7 @@ def failed_download_impact(manifest: DataFrame, snapshot: DataFrame) -> DataFram
 
 
 def channel_growth_ranking(snapshot: DataFrame) -> DataFrame:
-    """Channels ranked by views gained between their first and last loaded run.
-
-    The ranking window runs over one row per channel.
-    """
+    """Channels ranked by views gained between their first and last loaded run."""
     per_run = snapshot.groupBy("yt_channel_id", "run_id").agg(
         F.coalesce(F.sum("views"), F.lit(0)).alias("v"))
     g = per_run.groupBy("yt_channel_id").agg(
@@ -110,7 +107,7 @@ def channel_growth_ranking(snapshot: DataFrame) -> DataFrame:
         "yt_channel_id", F.col("f.run_id").alias("first_run"), F.col("l.run_id").alias("last_run"),
         F.col("f.v").cast("long").alias("views_first"), F.col("l.v").cast("long").alias("views_last"))
     g = g.withColumn("gain", F.col("views_last") - F.col("views_first"))
-    return g.withColumn("rank", F.rank().over(Window.orderBy(F.desc("gain"))).cast("long"))
+    return with_place(g, [F.desc("gain")], ties=True)
 
 
 def returning_videos(snapshot: DataFrame) -> DataFrame:
