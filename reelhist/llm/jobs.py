@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelhist.llm import bpe, exact_dedup, language_id, licenses, long_repeats, mixing, nearest, ngram_join, token_store, toxicity
+from reelhist.llm import (bpe, centroids, exact_dedup, language_id, licenses, long_repeats, mixing, nearest, ngram_join,
+                          resampling, shared_passages, token_store, toxicity)
 from reelhist.session import scratch_path
 
 WORD_BPE = "word_bpe_49k.json"
@@ -92,3 +93,19 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = _table(spark, data_dir, "documents")
     found = docs.select("doc_id", licenses.license_notices(docs).alias("notices"))
     return found.select("doc_id", F.array_sort(F.array_distinct("notices.family")).alias("families"), "notices")
+
+
+def texts_without_shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document once passages of 13 words that an earlier one holds are cut."""
+    cut = shared_passages.cut_shared(_table(spark, data_dir, "documents"))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(F.col("kept").cast("binary"), 256).alias("kept_sha256"))
+
+
+def benchmark_like_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A tenth of the documents, drawn to resemble the benchmark's texts, with every document's weight."""
+    return resampling.resample(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector's cluster among 16, after three rounds."""
+    return centroids.cluster(_table(spark, data_dir, "embeddings"))
