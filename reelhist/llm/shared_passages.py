@@ -1,9 +1,9 @@
 """Cut passages that an earlier document already holds: seed and extend on word sequences.
 
-Every window of ``length`` words picks its run of ``seed`` words with the lowest hash, so
-equal windows pick equal seeds wherever they stand, and neighbouring windows mostly pick the
-same one.  Documents are joined on these seeds, and each match is extended word by word to
-both sides.
+Every window of ``length`` words picks the shorter run of words in it with the lowest hash as
+its seed, so equal windows pick equal seeds wherever they stand, and neighbouring windows
+mostly pick the same one.  Documents are joined on these seeds, and each match is extended word
+by word to both sides.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from reelhist.llm.common import prepare, stage, text_or_empty
 from reelhist.llm.rolling import Rolling, mixed, text_bytes
 
 LENGTH = 13
-SEED = 7
 _CHUNK = 1 << 20
 _NO_ID = (1 << 63) - 1
 
@@ -50,13 +50,13 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, rolling: Rolling) -> tupl
 
 
 def seeds(words: np.ndarray, bounds: np.ndarray, length: int, seed: int) -> dict[str, np.ndarray]:
-    """The seeds that windows pick: text number, place, first and last window that picks it, and hash.
+    """The seeds that windows pick: text number, place and hash.
 
     Places are positions in ``words``; windows do not reach over texts.
     """
     count = len(words) - length + 1
     if count <= 0:
-        return {name: np.empty(0, np.int64) for name in ("text", "place", "first", "last", "seed")}
+        return {name: np.empty(0, np.int64) for name in ("text", "place", "seed")}
     grams = np.zeros(len(words) - seed + 1, np.uint64)
     for i in range(seed):
         grams = mixed(grams + words[i:i + len(grams)] + np.uint64(i + 1))
@@ -64,11 +64,10 @@ def seeds(words: np.ndarray, bounds: np.ndarray, length: int, seed: int) -> dict
     text = np.searchsorted(bounds[1:], at, side="right")
     inside = at + length <= bounds[text + 1]
     # Of equal hashes the first one counts, which equal windows agree on.
-    place = at + np.lib.stride_tricks.sliding_window_view(grams, length - seed + 1).argmin(axis=1)
-    at, text, place = at[inside], text[inside], place[inside]
-    new = np.flatnonzero(np.concatenate([[True], (np.diff(place) != 0) | (np.diff(text) != 0)])) if len(at) else at
-    last = at[np.concatenate([new[1:], [len(at)]]) - 1] if len(at) else at
-    return {"text": text[new], "place": place[new], "first": at[new], "last": last, "seed": grams[place[new]].view(np.int64)}
+    place = (at + np.lib.stride_tricks.sliding_window_view(grams, length - seed + 1).argmin(axis=1))[inside]
+    text = text[inside]
+    new = np.concatenate([[True], np.diff(place) != 0])[:len(place)]
+    return {"text": text[new], "place": place[new], "seed": grams[place[new]].view(np.int64)}
 
 
 def row_key(text_col: str = "text") -> Column:
@@ -76,20 +75,39 @@ def row_key(text_col: str = "text") -> Column:
     return F.xxhash64("doc_id", text_or_empty(text_col))
 
 
-def held_earlier(docs: DataFrame, length: int = LENGTH, seed: int = SEED, text_col: str = "text") -> DataFrame:
+def _flat(lists: pa.Array) -> tuple[np.ndarray, pa.Array]:
+    """The elements of all lists one after another, and which list each one is in."""
+    return np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy())), lists.flatten()
+
+
+def _fixed(values: np.ndarray) -> pa.Array:
+    """One binary value per row of a matrix."""
+    flat = pa.py_buffer(np.ascontiguousarray(values))
+    return pa.Array.from_buffers(pa.binary(values.shape[1] * values.itemsize), len(values), [None, flat]).cast(pa.binary())
+
+
+def _around(words: np.ndarray, bounds: np.ndarray, text: np.ndarray, at: np.ndarray, beyond: np.ndarray) -> np.ndarray:
+    """``words[at]``; places outside the text hold ``beyond``, which no other text's words match."""
+    outside = (at < bounds[text][:, None]) | (at >= bounds[text + 1][:, None])
+    return np.where(outside, beyond.view(np.uint64)[:, None], words[np.where(outside, 0, at)])
+
+
+def held_earlier(docs: DataFrame, length: int = LENGTH, text_col: str = "text") -> DataFrame:
     """Passages of ``length`` words or more that a document with a smaller id holds too: ``row_key, spans``.
 
     Each span is ``start << 32 | end``, in words; spans may overlap.  Documents without one are left out.
 
     All documents with a seed are matched with one of them, the hub, which has the smallest id.
-    Windows that the hub lacks can only equal windows that it lacks elsewhere, so those are
-    joined again on their whole word sequence.  A passage that many documents share thus
-    costs its number of places, never its pairs.
+    Seeds are long enough that those of a shared passage touch, so a passage is one chain of seeds, and
+    only its two ends are extended word by word.  A window that sticks out of its chain differs from the hub's; it
+    can only equal one that sticks out of another document's chain, so those are joined on all their words.
+    A passage that many documents share thus costs its places, never its pairs.
     """
     prepare(docs.sparkSession)
+    seed = length // 2 + 1
     side = length - seed
     texts = docs.select(row_key(text_col).alias("row_key"), F.coalesce(F.col("doc_id").cast("long"), F.lit(_NO_ID)).alias("id"),
-                        text_or_empty(text_col).alias("text"))
+                        text_or_empty(text_col).alias("text")).filter(F.octet_length("text") >= 2 * length - 1)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rolling = Rolling(_CHUNK)
@@ -102,78 +120,81 @@ def held_earlier(docs: DataFrame, length: int = LENGTH, seed: int = SEED, text_c
                  pa.array((found["place"] - bounds[found["text"]]).astype(np.int32)), pa.array(found["seed"])],
                 names=["row_key", "id", "place", "seed"])
 
-    parsed = stage(texts.filter(F.octet_length("text") >= 2 * length - 1)
-                   .mapInArrow(parse, "row_key long, id long, place int, seed long"), "seeds")
-    shared = (parsed.groupBy("seed").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-              .filter("low < high").select("seed"))
-    asked = stage(parsed.join(shared, "seed").groupBy("row_key").agg(F.collect_set("place").alias("asked")), "shared-seeds")
-
-    def surround(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """The words on both sides of each shared seed, nearest first.
-
-        Beyond a text's ends stands its row key, which no other text's words match.
-        """
+    parsed = stage(texts.mapInArrow(parse, "row_key long, id long, place int, seed long"), "seeds")
+    # Both min_by compare the same ids in the same order, so they take the same row.
+    hubs = (parsed.groupBy("seed").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min_by("row_key", "id").alias("hub_key"),
+                                       F.min_by("place", "id").alias("hub_place")).filter("low < high").drop("high"))
+    line = ["row_key", "hub_key", "shift"]
+    before = F.lag("place").over(Window.partitionBy(*line).orderBy("place"))
+    number = F.sum(F.when(F.col("place") - F.col("before") > seed, 1).otherwise(0)).over(Window.partitionBy(*line).orderBy("place"))
+    chains = (parsed.join(hubs, "seed").select(*line[:2], "id", "place", (F.col("id") > F.col("low")).alias("later"),
+                                               (F.col("place") - F.col("hub_place")).alias("shift"))
+              .withColumn("before", before).withColumn("number", number)
+              .groupBy(*line, "number").agg(F.min("place").alias("first"), F.max("place").alias("last"),
+                                            F.min("id").alias("id"), F.min("later").alias("later")))
+    chains = stage(chains.withColumns({"hub_first": F.col("first") - F.col("shift"), "hub_last": F.col("last") - F.col("shift")})
+                   .drop("shift", "number"), "chains")
+
+    def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The words before and after each asked place of a hub, nearest first."""
         rolling = Rolling(_CHUNK)
-        reach = np.concatenate([-np.arange(1, side + 1), np.arange(seed, length)])
         for batch in batches:
             words, bounds = word_hashes(*text_bytes(batch.column("text")), rolling)
-            found = seeds(words, bounds, length, seed)
-            lists = batch.column("asked")
-            owner = np.repeat(np.arange(len(lists)), np.diff(lists.offsets.to_numpy()))
-            wanted = np.isin(found["place"], lists.flatten().to_numpy() + bounds[owner])
-            found = {name: values[wanted] for name, values in found.items()}
-            text, keys = found["text"], batch.column("row_key").to_numpy()
-            at = found["place"][:, None] + reach
-            outside = (at < bounds[text][:, None]) | (at >= bounds[text + 1][:, None])
-            around = np.where(outside, keys[text].view(np.uint64)[:, None], words[np.where(outside, 0, at)]) if len(text) else at
-            width = pa.binary(around.shape[1] * 8)
-            start = bounds[text]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found["seed"]), batch.column("id").take(pa.array(text)), pa.array(keys[text]),
-                 *(pa.array((found[c] - start).astype(np.int32)) for c in ("place", "first", "last")),
-                 pa.Array.from_buffers(width, len(text), [None, pa.py_buffer(np.ascontiguousarray(around))]).cast(pa.binary())],
-                names=["seed", "id", "row_key", "place", "first", "last", "around"])
-
-    found = stage(texts.join(asked, "row_key")
-                  .mapInArrow(surround, "seed long, id long, row_key long, place int, first int, last int, around binary"),
-                  "surrounded-seeds")
-    hubs = found.groupBy("seed").agg(F.min(F.struct("id", "row_key", "place", "around")).alias("hub"))
+            text, place = _flat(batch.column("asked"))
+            keys = batch.column("hub_key").to_numpy()[text]
+            at = place.to_numpy() + bounds[text]
+            left, right = (_around(words, bounds, text, at[:, None] + reach, keys)
+                           for reach in (-np.arange(1, side + 1), np.arange(seed, length)))
+            yield pa.RecordBatch.from_arrays([pa.array(keys), place, _fixed(left), _fixed(right)], names=["hub_key", "place", "left", "right"])
+
+    asked = (chains.select("hub_key", F.explode(F.array("hub_first", "hub_last")).alias("place"))
+             .groupBy("hub_key").agg(F.collect_set("place").alias("asked")))
+    sides = (texts.withColumnRenamed("row_key", "hub_key").join(asked, "hub_key").select("hub_key", "asked", "text")
+             .mapInArrow(ends, "hub_key long, place int, left binary, right binary"))
+    sides = stage(sides.groupBy("hub_key", "place").agg(F.first("left").alias("left"), F.first("right").alias("right")), "hub-sides")
+    told = (chains.join(sides.select("hub_key", F.col("place").alias("hub_first"), "left"), ["hub_key", "hub_first"])
+            .join(sides.select("hub_key", F.col("place").alias("hub_last"), "right"), ["hub_key", "hub_last"])
+            .groupBy("row_key").agg(F.collect_list(F.struct("first", "last", "later", "left", "right")).alias("chains")))
 
     def extend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Matches with the hub as spans, and the windows that it leaves open with a hash of their words."""
+        """Passages that the hub holds, and the windows that stick out of them, with two hashes of their words."""
+        rolling = Rolling(_CHUNK)
         for batch in batches:
-            if not batch.num_rows:
+            words, bounds = word_hashes(*text_bytes(batch.column("text")), rolling)
+            text, chain = _flat(batch.column("chains"))
+            if not len(text):
                 continue
-            col = {c: batch.column(c).to_numpy() for c in ("seed", "id", "row_key", "place", "first", "last", "hub_id")}
-            own, hub = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint64).reshape(batch.num_rows, -1)
-                        for c in ("around", "hub_around"))
-            same = own == hub
-            left = np.logical_and.accumulate(same[:, :side], axis=1).sum(axis=1)
-            right = np.logical_and.accumulate(same[:, side:], axis=1).sum(axis=1)
-            long_enough = left + right >= side
-            hit = np.flatnonzero(long_enough & (col["id"] != col["hub_id"]))
-            start, end = col["place"][hit] - left[hit], col["place"][hit] + seed + right[hit]
-            none = np.zeros(len(hit), np.int64)
-            parts = [(col["row_key"][hit], start.astype(np.int64) << 32 | end, none, none, none, np.zeros(len(hit), bool))]
-            for before in range(side + 1):
-                window = col["place"] - before
-                settled = long_enough & (before <= left) & (side - before <= right)
-                rest = np.flatnonzero((window >= col["first"]) & (window <= col["last"]) & ~settled)
-                key = np.full(len(rest), before + 1, np.uint64)
-                for i in [*range(before), *range(side, 2 * side - before)]:
-                    key = mixed(key * np.uint64(31) + own[rest, i])
-                at = window[rest].astype(np.int64)
-                parts.append((col["row_key"][rest], at << 32 | at + length, col["id"][rest], col["seed"][rest],
-                              key.view(np.int64), np.ones(len(rest), bool)))
+            first, last, later = (chain.field(c).to_numpy(zero_copy_only=False) for c in ("first", "last", "later"))
+            keys, ids = (batch.column(c).to_numpy()[text] for c in ("row_key", "id"))
+
+            def reaches(name: str, place: np.ndarray, step: np.ndarray) -> np.ndarray:
+                hub = np.frombuffer(b"".join(chain.field(name).to_pylist()), np.uint64).reshape(len(text), side)
+                own = _around(words, bounds, text, (place + bounds[text])[:, None] + step, keys)
+                return np.logical_and.accumulate(own == hub, axis=1).sum(axis=1)
+
+            start = first - reaches("left", first, -np.arange(1, side + 1))
+            end = last + seed + reaches("right", last, np.arange(seed, length))
+            hit = later & (end - start >= length)
+            none = np.zeros(int(hit.sum()), np.int64)
+            parts = [(keys[hit], start[hit].astype(np.int64) << 32 | end[hit], none, none, none, none.astype(bool))]
+            size = np.diff(bounds)[text]
+            for at in [*(first - i for i in range(1, side + 1)), *(last - i for i in range(side + 1))]:
+                out = np.flatnonzero((at >= 0) & (at + length <= size) & ((at < start) | (at + length > end)))
+                window = words[(at + bounds[text])[out][:, None] + np.arange(length)]
+                one, two = np.zeros(len(out), np.uint64), np.ones(len(out), np.uint64)
+                for i in range(length):
+                    one, two = mixed(one * np.uint64(31) + window[:, i]), mixed(two * np.uint64(37) ^ window[:, i])
+                begin = at[out].astype(np.int64)
+                parts.append((keys[out], begin << 32 | begin + length, ids[out], one.view(np.int64), two.view(np.int64), np.ones(len(out), bool)))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*parts)],
-                                             names=["row_key", "span", "id", "seed", "window", "open"])
+                                             names=["row_key", "span", "id", "window", "check", "open"])
 
-    matched = (found.join(hubs, "seed").withColumns({"hub_id": F.col("hub.id"), "hub_around": F.col("hub.around")}).drop("hub"))
-    spans = stage(matched.mapInArrow(extend, "row_key long, span long, id long, seed long, window long, open boolean"), "matches")
+    spans = stage(texts.join(told, "row_key").mapInArrow(extend, "row_key long, span long, id long, window long, check long, open boolean"),
+                  "passages")
     rest = spans.filter("open")
-    earliest = (rest.groupBy("seed", "window").agg(F.min("id").alias("low"), F.max("id").alias("high"))
-                .filter("low < high").select("seed", "window", "low"))
-    late = rest.join(earliest, ["seed", "window"]).filter("id > low")
+    earliest = (rest.groupBy("window", "check").agg(F.min("id").alias("low"), F.max("id").alias("high"))
+                .filter("low < high").select("window", "check", "low"))
+    late = rest.join(earliest, ["window", "check"]).filter("id > low")
     return (spans.filter("not open").select("row_key", "span").unionByName(late.select("row_key", "span"))
             .groupBy("row_key").agg(F.collect_set("span").alias("spans")))
 
@@ -189,7 +210,7 @@ def cut_shared(docs: DataFrame, length: int = LENGTH, text_col: str = "text") ->
     Null counts as empty.  Rows that share an id never take from each other.  Rows without an id come
     after all others, so they lose what others hold but never cause a cut.
     """
-    spans = stage(held_earlier(docs, length, max(1, min(SEED, length - 1)), text_col), "spans").withColumnRenamed("row_key", "__key")
+    spans = stage(held_earlier(docs, length, text_col), "spans").withColumnRenamed("row_key", "__key")
 
     @F.pandas_udf("n_words long, n_removed long, spans array<struct<start: long, end: long>>, kept string")
     def cut(texts: pd.Series, found: pd.Series) -> pd.DataFrame:
