@@ -49,23 +49,29 @@ def word_hashes(data: np.ndarray, offsets: np.ndarray, rolling: Rolling) -> tupl
     return mixed(total), np.searchsorted(first, offsets)
 
 
-def seeds(words: np.ndarray, bounds: np.ndarray, length: int, seed: int) -> dict[str, np.ndarray]:
-    """The seeds that windows pick: text number, place and hash.
-
-    Places are positions in ``words``; windows do not reach over texts.
-    """
+def picks(words: np.ndarray, bounds: np.ndarray, length: int, seed: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For every window of ``length`` words: its text or -1 if it reaches over texts, the place of its seed, and all hashes of seeds."""
     count = len(words) - length + 1
     if count <= 0:
-        return {name: np.empty(0, np.int64) for name in ("text", "place", "seed")}
+        return np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0, np.uint64)
     grams = np.zeros(len(words) - seed + 1, np.uint64)
     for i in range(seed):
         grams = mixed(grams + words[i:i + len(grams)] + np.uint64(i + 1))
-    at = np.arange(count)
-    text = np.searchsorted(bounds[1:], at, side="right")
-    inside = at + length <= bounds[text + 1]
+    lowest, ahead = grams[:count].copy(), np.zeros(count, np.int64)
     # Of equal hashes the first one counts, which equal windows agree on.
-    place = (at + np.lib.stride_tricks.sliding_window_view(grams, length - seed + 1).argmin(axis=1))[inside]
-    text = text[inside]
+    for i in range(1, length - seed + 1):
+        lower = grams[i:i + count] < lowest
+        ahead[lower] = i
+        np.minimum(lowest, grams[i:i + count], out=lowest)
+    at = np.arange(count)
+    text = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))[:count]
+    return np.where(at + length <= bounds[text + 1], text, -1), at + ahead, grams
+
+
+def seeds(words: np.ndarray, bounds: np.ndarray, length: int, seed: int) -> dict[str, np.ndarray]:
+    """The seeds that windows pick: text number, place in ``words`` and hash."""
+    text, place, grams = picks(words, bounds, length, seed)
+    text, place = text[text >= 0], place[text >= 0]
     new = np.concatenate([[True], np.diff(place) != 0])[:len(place)]
     return {"text": text[new], "place": place[new], "seed": grams[place[new]].view(np.int64)}
 
@@ -92,6 +98,49 @@ def _around(words: np.ndarray, bounds: np.ndarray, text: np.ndarray, at: np.ndar
     return np.where(outside, beyond.view(np.uint64)[:, None], words[np.where(outside, 0, at)])
 
 
+def _matches(parsed: DataFrame) -> DataFrame:
+    """Every place of a seed beside its hub, the place with the smallest id: ``row_key, id, place, hub_key, hub_place, later``.
+
+    Seeds are sorted over all tasks, so that each hub stands before its matches and a seed that very many documents
+    hold is spread over several tasks.  A task can't see the hub of the seed it begins with; these hubs,
+    one per task at most, are looked up afterwards.
+    """
+    order = ["seed", "id", "row_key", "place"]
+    schema = "seed long, row_key long, id long, place int, hub_key long, hub_place int, later boolean, begins boolean"
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begin = hub = None
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            col = {c: batch.column(c).to_numpy() for c in order}
+            if begin is None:
+                begin = col["seed"][0]
+            else:
+                col = {c: np.concatenate([hub[c], col[c]]) for c in order}
+            at = np.arange(len(col["seed"]))
+            new = np.concatenate([[True], np.diff(col["seed"]) != 0])
+            head = np.maximum.accumulate(np.where(new, at, 0))
+            begins = col["seed"] == begin
+            out = np.flatnonzero((head != at) | begins)
+            # The first row was handed on from the batch before.
+            out = out[out > 0] if hub is not None else out
+            hub = {c: col[c][head[-1:]] for c in order}
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x) for x in (col["seed"][out], col["row_key"][out], col["id"][out], col["place"][out], col["row_key"][head[out]],
+                                       col["place"][head[out]], col["id"][out] > col["id"][head[out]], begins[out])],
+                names=["seed", "row_key", "id", "place", "hub_key", "hub_place", "later", "begins"])
+
+    found = stage(parsed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(match, schema), "seed-matches")
+    begun = found.filter("begins")
+    hubs = (parsed.join(F.broadcast(begun.select("seed").distinct()), "seed").groupBy("seed")
+            .agg(F.min(F.struct("id", "row_key", "place")).alias("hub")))
+    late = (begun.join(F.broadcast(hubs), "seed").filter("row_key <> hub.row_key or place <> hub.place")
+            .select("row_key", "id", "place", F.col("hub.row_key").alias("hub_key"), F.col("hub.place").alias("hub_place"),
+                    (F.col("id") > F.col("hub.id")).alias("later")))
+    return found.filter("not begins").select(late.columns).unionByName(late)
+
+
 def held_earlier(docs: DataFrame, length: int = LENGTH, text_col: str = "text") -> DataFrame:
     """Passages of ``length`` words or more that a document with a smaller id holds too: ``row_key, spans``.
 
@@ -121,15 +170,11 @@ def held_earlier(docs: DataFrame, length: int = LENGTH, text_col: str = "text")
                 names=["row_key", "id", "place", "seed"])
 
     parsed = stage(texts.mapInArrow(parse, "row_key long, id long, place int, seed long"), "seeds")
-    # Both min_by compare the same ids in the same order, so they take the same row.
-    hubs = (parsed.groupBy("seed").agg(F.min("id").alias("low"), F.max("id").alias("high"), F.min_by("row_key", "id").alias("hub_key"),
-                                       F.min_by("place", "id").alias("hub_place")).filter("low < high").drop("high"))
+    found = _matches(parsed)
     line = ["row_key", "hub_key", "shift"]
     before = F.lag("place").over(Window.partitionBy(*line).orderBy("place"))
     number = F.sum(F.when(F.col("place") - F.col("before") > seed, 1).otherwise(0)).over(Window.partitionBy(*line).orderBy("place"))
-    chains = (parsed.join(hubs, "seed").select(*line[:2], "id", "place", (F.col("id") > F.col("low")).alias("later"),
-                                               (F.col("place") - F.col("hub_place")).alias("shift"))
-              .withColumn("before", before).withColumn("number", number)
+    chains = (found.withColumn("shift", F.col("place") - F.col("hub_place")).withColumn("before", before).withColumn("number", number)
               .groupBy(*line, "number").agg(F.min("place").alias("first"), F.max("place").alias("last"),
                                             F.min("id").alias("id"), F.min("later").alias("later")))
     chains = stage(chains.withColumns({"hub_first": F.col("first") - F.col("shift"), "hub_last": F.col("last") - F.col("shift")})
@@ -178,8 +223,12 @@ def held_earlier(docs: DataFrame, length: int = LENGTH, text_col: str = "text")
             none = np.zeros(int(hit.sum()), np.int64)
             parts = [(keys[hit], start[hit].astype(np.int64) << 32 | end[hit], none, none, none, none.astype(bool))]
             size = np.diff(bounds)[text]
+            place = picks(words, bounds, length, seed)[1]
             for at in [*(first - i for i in range(1, side + 1)), *(last - i for i in range(side + 1))]:
                 out = np.flatnonzero((at >= 0) & (at + length <= size) & ((at < start) | (at + length > end)))
+                # Only with the seed it picks can a window meet its equals.
+                own = place[(at + bounds[text])[out]] - bounds[text[out]]
+                out = out[(own >= first[out]) & (own <= last[out])]
                 window = words[(at + bounds[text])[out][:, None] + np.arange(length)]
                 one, two = np.zeros(len(out), np.uint64), np.ones(len(out), np.uint64)
                 for i in range(length):
