@@ -134,11 +134,22 @@ def _matches(parsed: DataFrame) -> DataFrame:
     found = stage(parsed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(match, schema), "seed-matches")
     begun = found.filter("begins")
     hubs = (parsed.join(F.broadcast(begun.select("seed").distinct()), "seed").groupBy("seed")
-            .agg(F.min(F.struct("id", "row_key", "place")).alias("hub")))
-    late = (begun.join(F.broadcast(hubs), "seed").filter("row_key <> hub.row_key or place <> hub.place")
-            .select("row_key", "id", "place", F.col("hub.row_key").alias("hub_key"), F.col("hub.place").alias("hub_place"),
-                    (F.col("id") > F.col("hub.id")).alias("later")))
-    return found.filter("not begins").select(late.columns).unionByName(late)
+            .agg(F.min(F.struct("id", "row_key", "place")).alias("hub")).orderBy("seed").collect())
+    known = {c: np.array([r[c] if c == "seed" else r.hub[c] for r in hubs], np.int64) for c in order}
+
+    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            at = np.searchsorted(known["seed"], batch.column("seed").to_numpy())
+            hub = {c: known[c][at] for c in order[1:]}
+            own = {c: batch.column(c).to_numpy() for c in order[1:]}
+            out = (own["row_key"] != hub["row_key"]) | (own["place"] != hub["place"])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(x[out]) for x in (own["row_key"], own["id"], own["place"], hub["row_key"], hub["place"].astype(np.int32),
+                                            own["id"] > hub["id"])], names=columns)
+
+    columns = ["row_key", "id", "place", "hub_key", "hub_place", "later"]
+    late = begun.mapInArrow(complete, "row_key long, id long, place int, hub_key long, hub_place int, later boolean")
+    return found.filter("not begins").select(columns).unionByName(late)
 
 
 def held_earlier(docs: DataFrame, length: int = LENGTH, text_col: str = "text") -> DataFrame:
