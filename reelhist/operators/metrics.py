@@ -1,16 +1,19 @@
 """Incremental metric operators: one run against the stored metric table.
 
-The stored table has one row per (video, date).  A run reads its baseline,
-the rows at the table-wide latest date, once; it appends a row per observed
-video, then carries forward every video whose own latest row is older than
-the table's latest date.  Table-wide dates are scalar subqueries, so they
-are computed once and used as constants; when the table is partitioned by
-``data_date`` the baseline read prunes to a single partition.
+The stored table has one row per (video, date).  A run compares its videos
+with the baseline, the rows at the table-wide latest date, and appends a row
+per observed video.  It then carries forward every video whose own latest row is
+older than the table's latest date.
+
+Both steps only need each video's latest row, so they take either the whole
+history or a table of latest rows (``latest_rows``), which grows with the
+videos and not with the runs.  With the latter, ``stored`` gives the keys to
+skip: the history at the dates that the run writes.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelhist import schemas
@@ -88,7 +91,14 @@ def delta_stats(existing: DataFrame, revive: bool = False) -> DataFrame:
         (F.lit(0) if revive else F.col("b_removed")).alias("removed")))
 
 
-def run_metric_rows(observations: DataFrame, stats: DataFrame, *,
+def latest_rows(*stats: DataFrame) -> DataFrame:
+    """Each video's row at its own latest date, over one or more metric tables."""
+    rows = run_stats(*stats)
+    place = F.row_number().over(Window.partitionBy("yt_reel_id").orderBy(F.desc("data_date")))
+    return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
+
+
+def run_metric_rows(observations: DataFrame, stats: DataFrame, *, stored: DataFrame | None = None,
                     with_kind: bool = False) -> DataFrame:
     """New and changed rows a run appends; keys already stored are skipped."""
     m = match_baseline(observations, stats)
@@ -98,24 +108,27 @@ def run_metric_rows(observations: DataFrame, stats: DataFrame, *,
         new = new.withColumn("kind", F.lit("new"))
         old = old.withColumn("kind", F.lit("existing"))
     rows = new.unionByName(old)
-    first = observations.select(F.min("data_date")).scalar()
-    stored = stats.where(F.col("data_date") >= first)  # leaves out the partitions of earlier dates
+    if stored is None:
+        first = observations.select(F.min("data_date")).scalar()
+        stored = stats.where(F.col("data_date") >= first)  # leaves out the partitions of earlier dates
     return rows.join(stored.select(*KEY), KEY, "left_anti")
 
 
-def carry_forward(state: DataFrame, run_date: Column) -> DataFrame:
+def carry_forward(state: DataFrame, run_date: Column, *, stored: DataFrame | None = None,
+                  newest: Column | None = None) -> DataFrame:
     """Rows repeating each stale video's last row at ``run_date``, flagged removed.
 
     ``state`` is the stored table plus the run's new rows.  Copies whose key
-    already exists are dropped.
+    already exists are dropped.  If ``state`` holds latest rows only, ``newest`` is
+    the table's latest date.
     """
-    last = last_rows_of_stale(state)
+    last = last_rows_of_stale(state) if newest is None else state.where(F.col("data_date") < newest)
     carried = _metrics(last.select(
         "yt_reel_id", run_date.alias("data_date"), "views", "likes", "comments", "er",
         F.lit(0).alias("likes_delta"), F.lit(0).alias("views_delta"),
         days_between(run_date, "data_date").alias("delta_days"), F.lit(1).alias("removed")))
     carried = carried.where(F.col("data_date").isNotNull())
-    stored = state.where(F.col("data_date") == run_date)
+    stored = state.where(F.col("data_date") == run_date) if stored is None else stored
     return carried.join(stored.select(*KEY), KEY, "left_anti")
 
 

@@ -15,16 +15,17 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelhist import schemas
 from reelhist.operators import catalog as cat
 from reelhist.operators import history as hist
+from reelhist.operators import ledger
 from reelhist.operators import membership as mem
 from reelhist.operators import metrics as met
 from reelhist.operators import snapshot as snap
-from reelhist.sources.store import ParquetStore
+from reelhist.sources.store import REBUILT, ParquetStore
 
 
 @dataclass
@@ -51,25 +52,30 @@ class Inputs:
 
 def backfill(store: ParquetStore, inputs: Inputs) -> None:
     """Load every run of ``inputs`` into an empty store as one published batch."""
-    if store.published():
+    base = store.pinned()
+    if base.published():
         raise ValueError("the store already holds runs; load further ones with load_run")
-    store.publish(*_write_all(store, inputs))
+    if not base.publish(*_write_all(base, inputs)):
+        raise RuntimeError("another load was published meanwhile; nothing was changed")
 
 
 def undo_run(store: ParquetStore, inputs: Inputs, run_id: str) -> bool:
-    """Take a loaded run back out of all three tables; whether there was anything to undo.
+    """Take a loaded run back out of all tables; whether there was anything to undo.
 
     Every later run compares itself with the rows before it and keeps removed
     flags, so the tables are built anew from the other loaded runs and
-    replace the old ones at once.  Leave the run's lines out of later loads.
+    replace the old ones at once.  The run is logged as undone, and later loads
+    skip it.
     """
-    loaded = store.published()
-    if run_id not in loaded:
-        return False
-    others = inputs.without(run_id)
-    kept = others.manifest.where(F.col("run_id") <= F.lit(max(loaded)))
-    store.publish_rebuilt(*_write_all(store, Inputs(kept, inputs.files, inputs.rows, inputs.rules)))
-    return True
+    while True:
+        base = store.pinned()
+        loaded = base.published()
+        if run_id not in loaded:
+            return False
+        kept = inputs.without(run_id).manifest.where(F.col("run_id").isin(list(loaded)))
+        runs, attempt = _write_all(base, Inputs(kept, inputs.files, inputs.rows, inputs.rules))
+        if base.publish(runs, attempt, REBUILT, (run_id,)):
+            return True
 
 
 def _write_all(store: ParquetStore, inputs: Inputs) -> tuple[list[str], str]:
@@ -81,9 +87,16 @@ def _write_all(store: ParquetStore, inputs: Inputs) -> tuple[list[str], str]:
     chan = mem.channel_runs(snapshot_df, inputs.manifest, inputs.files, inputs.rows)
     store.write_membership(mem.history(snapshot_df, chan), attempt)
     store.write_metrics(hist.replay(inputs.manifest, inputs.files, inputs.rows), attempt)
+    store.write_latest(met.latest_rows(store.attempt_metrics(attempt)), attempt)
+    store.write_skipped(_skipped(inputs), attempt)
     return runs, attempt
 
 
+def _skipped(inputs: Inputs) -> DataFrame:
+    lines = ledger.line_outcomes(inputs.manifest, inputs.files, inputs.rows)
+    return ledger.skipped(lines, inputs.rows)
+
+
 ACTIONS = ["catalog_insert", "membership_open", "membership_close", "metric_new",
            "metric_existing", "metric_removed", "file_problem"]
 
@@ -99,58 +112,67 @@ class RunResult:
 
 
 def load_run(store: ParquetStore, inputs: Inputs, run_id: str) -> RunResult:
-    """Apply one run to the store and publish it (a published run is skipped).
+    """Apply one run to the store and publish it (a published or undone run is skipped).
 
-    Bad lines and files are reported in the counts and skipped; the other
-    files of the run still load.
+    Bad lines, files and rows are skipped and written to the store's table of skipped
+    items; the rest of the run still loads.  If another load is published meanwhile,
+    this one starts again from the new state.
     """
     spark = inputs.manifest.sparkSession
-    run_manifest = inputs.manifest.where(F.col("run_id") == F.lit(run_id))
-    n_problems = snap.snapshot_problems(run_manifest, inputs.files, inputs.rows).count()
-    if run_id in store.published():
-        counts = dict.fromkeys(ACTIONS, 0)
-        counts["file_problem"] = n_problems
-        return RunResult(run_id, False, spark.createDataFrame([], schemas.METRICS), counts)
-    members0 = store.membership()
-    stats = store.metrics()
-    attempt = store.start([run_id])
-    run_snapshot = store.stage(snap.export_snapshot(run_manifest, inputs.files, inputs.rows),
-                               attempt, "snapshot")
-
-    new_catalog = cat.as_catalog(cat.run_catalog_rows(run_snapshot, store.catalog(), inputs.rules))
-    store.write_catalog(new_catalog, attempt)
-
-    chan = mem.channel_runs(run_snapshot, run_manifest, inputs.files, inputs.rows)
-    store.write_membership(mem.apply_run(run_snapshot, chan.drop("run_id"), members0), attempt)
-
-    observed = met.run_metric_rows(snap.video_observations(run_snapshot), stats)
-    store.write_metrics(observed, attempt)
+    run = Inputs(inputs.manifest.where(F.col("run_id") == F.lit(run_id)), inputs.files, inputs.rows, inputs.rules)
+    while True:
+        base = store.pinned()
+        if run_id in base.published() or run_id in base.undone():
+            counts = dict.fromkeys(ACTIONS, 0)
+            counts["file_problem"] = snap.snapshot_problems(run.manifest, run.files, run.rows).count()
+            return RunResult(run_id, False, spark.createDataFrame([], schemas.METRICS), counts)
+        attempt = base.start([run_id])
+        counts = _write_run(base, run, attempt)
+        if base.publish([run_id], attempt):
+            return RunResult(run_id, True, store.attempt_metrics(attempt), counts)
+
+
+def _write_run(store: ParquetStore, run: Inputs, attempt: str) -> dict[str, int]:
+    """Write the tables of an attempt to load one run; return what changed, counted while writing.
+
+    Of the metric history only the dates that the run itself writes are read.
+    """
+    run_snapshot = store.stage(run.snapshot(), attempt, "snapshot")
+    seen = {name: Observation() for name in ("catalog", "members", "observed", "carried", "skipped")}
+
+    new_catalog = cat.as_catalog(cat.run_catalog_rows(run_snapshot, store.catalog(), run.rules))
+    store.write_catalog(new_catalog.observe(seen["catalog"], F.count("*").alias("n")), attempt)
+
+    chan = mem.channel_runs(run_snapshot, run.manifest, run.files, run.rows)
+    members = mem.apply_run(run_snapshot, chan.drop("run_id"), store.membership(), with_change=True)
+    store.write_membership(mem.as_membership(members.observe(
+        seen["members"], *(F.count_if(F.col("change") == c).alias(c) for c in (mem.OPENED, mem.CLOSED)))), attempt)
+
+    latest = store.latest()
+    dates = [r["data_date"] for r in run_snapshot.select("data_date").distinct().collect()]
+    observed = met.run_metric_rows(snap.video_observations(run_snapshot), latest, stored=store.metrics(dates), with_kind=True)
+    store.write_metrics(observed.observe(seen["observed"], *(F.count_if(F.col("kind") == k).alias(k) for k in (hist.NEW, hist.EXISTING)))
+                        .drop("kind"), attempt)
+
     written = store.attempt_metrics(attempt)
-    baseline = met.latest_snapshot(stats).select("yt_reel_id", F.lit(1).alias("_b"))
-    kinds = written.join(baseline, "yt_reel_id", "left").agg(
-        F.count(F.when(F.col("_b").isNull(), 1)).alias("new"),
-        F.count(F.col("_b")).alias("existing")).first()
-    run_date = snap.run_dates(run_manifest, inputs.files).select(F.max("run_date")).scalar()
-    carried = met.carry_forward(stats.unionByName(written), run_date)
-    store.write_metrics(carried, attempt, mode="append")
-    n_carried = store.attempt_metrics(attempt).count() - kinds["new"] - kinds["existing"]
-
-    before = members0.select(*mem.PAIR, F.col("yt_reel_date_removed").alias("_before"),
-                             F.lit(1).alias("_had"))
-    after = store._read_membership(attempt).join(before, mem.PAIR, "left")
-    moves = after.agg(
-        F.count(F.when(F.col("_had").isNull(), 1)).alias("opened"),
-        F.count(F.when(F.col("_had").isNotNull() & F.col("_before").isNull()
-                       & F.col("yt_reel_date_removed").isNotNull(), 1)).alias("closed")).first()
-    counts = {
-        "catalog_insert": spark.read.schema(schemas.CATALOG).parquet(
-            f"{store.root}/catalog/batch={attempt}").count(),
-        "membership_open": moves["opened"], "membership_close": moves["closed"],
-        "metric_new": kinds["new"], "metric_existing": kinds["existing"],
-        "metric_removed": n_carried, "file_problem": n_problems,
+    run_date = snap.run_dates(run.manifest, run.files).agg(F.max("run_date")).first()[0]
+    before = latest.agg(F.max("data_date")).first()[0]
+    newest = max((d for d in [*dates, before] if d is not None), default=None)
+    day = lambda d: F.lit(d).cast("date")
+    stored = store.metrics([run_date] if run_date else []).unionByName(written)
+    state = store.stage(met.latest_rows(latest, written), attempt, "latest")
+    carried = met.carry_forward(state, day(run_date), stored=stored, newest=day(newest))
+    store.write_metrics(carried.observe(seen["carried"], F.count("*").alias("n")), attempt, mode="append")
+    store.write_latest(met.latest_rows(latest, store.attempt_metrics(attempt)), attempt)
+
+    file_problem = (F.col("item") == "line") & (F.col("reason") != "not OK")
+    store.write_skipped(_skipped(run).observe(seen["skipped"], F.count_if(file_problem).alias("n")), attempt)
+    return {
+        "catalog_insert": seen["catalog"].get["n"],
+        "membership_open": seen["members"].get[mem.OPENED], "membership_close": seen["members"].get[mem.CLOSED],
+        "metric_new": seen["observed"].get[hist.NEW], "metric_existing": seen["observed"].get[hist.EXISTING],
+        "metric_removed": seen["carried"].get["n"], "file_problem": seen["skipped"].get["n"],
     }
-    store.publish([run_id], attempt)
-    return RunResult(run_id, True, store.attempt_metrics(attempt), counts)
 
 
 def load_summary(result: RunResult) -> DataFrame:

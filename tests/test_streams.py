@@ -68,7 +68,7 @@ def test_unreadable_log_is_an_error(spark, tmp_path):
     store = ParquetStore(spark, str(tmp_path))
     assert store.published() == {}
     (tmp_path / "log").mkdir()
-    (tmp_path / "log" / "part-0.parquet").write_text("not a table")
+    (tmp_path / "log" / "000000000000.json").write_text("broken off")
     with pytest.raises(Exception):
         store.published()
 
