@@ -22,12 +22,15 @@ from reelhist.llm.components import components
 from reelhist.llm.rolling import Rolling, mixed, text_bytes
 
 WORDS = 5
-# Counters for how common n-grams are: a fixed number, so the table has the same size for any corpus.
-_COUNTERS = 1 << 21
+# Bytes of text for each counter of how common n-grams are, and the most counters that are shipped to every task (one byte each).
+_BYTES_PER_COUNTER = 128
+_MOST_COUNTERS = 1 << 26
 _SLICES = 32
 _FRAGMENTS = 4
 _CELLS = 128
 _CHUNK = 1 << 20
+# Pairs per open set up to which all that remain are compared at once.
+_FEW_PAIRS = 4
 
 
 def shingle_sets(data: np.ndarray, offsets: np.ndarray, rolling: Rolling, words: int = WORDS) -> Iterator[np.ndarray]:
@@ -68,18 +71,24 @@ def shingle_sets(data: np.ndarray, offsets: np.ndarray, rolling: Rolling, words:
 
 def ordered(grams: np.ndarray, common: np.ndarray) -> np.ndarray:
     """Places in the global order, ascending: how common the n-gram's counter is, then its hash."""
-    level = common[grams & np.uint64(_COUNTERS - 1)].astype(np.int64)
+    level = common[grams & np.uint64(len(common) - 1)].astype(np.int64)
     return np.sort(level << 57 | (grams >> np.uint64(7)).astype(np.int64))
 
 
 def _common_levels(texts: DataFrame) -> np.ndarray:
-    """A level from 0 (ordinary) to 63 for each counter, over the n-grams of all texts."""
+    """A level from 0 (ordinary) to 63 for each counter, over the n-grams of all texts.
+
+    The counters grow with the corpus, so that few n-grams share one and common n-grams stand out alike at
+    every size.  Their number only bears on how many candidates there are, never on the result.
+    """
+    size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    counters = min(max(1 << 16, 1 << (size // _BYTES_PER_COUNTER).bit_length()), _MOST_COUNTERS)
 
     def count(batches):
-        rolling, total = Rolling(_CHUNK, fold=True), np.zeros(_COUNTERS, np.int64)
+        rolling, total = Rolling(_CHUNK, fold=True), np.zeros(counters, np.int32)
         for batch in batches:
             for grams in shingle_sets(*text_bytes(batch.column("text")), rolling):
-                np.add.at(total, grams & np.uint64(_COUNTERS - 1), 1)
+                np.add.at(total, grams & np.uint64(counters - 1), 1)
         if total.any():
             group = TaskContext.get().partitionId() % 64
             parts = [zlib.compress(p.astype(np.int64).tobytes(), 1) for p in total.reshape(_SLICES, -1)]
@@ -92,7 +101,7 @@ def _common_levels(texts: DataFrame) -> np.ndarray:
 
     schema = "slice int, part int, n binary"
     counted = texts.mapInArrow(count, schema).groupBy("slice", "part").applyInPandas(add, schema)
-    total = np.zeros((_SLICES, _COUNTERS // _SLICES))
+    total = np.zeros((_SLICES, counters // _SLICES), np.float32)
     for r in counted.groupBy("slice").applyInPandas(add, schema).collect():
         total[r.slice] = np.frombuffer(zlib.decompress(r.n), np.int64)
     total = total.ravel()
@@ -113,9 +122,10 @@ def near_duplicates(docs: DataFrame, percent: int = 80, text_col: str = "text")
     ``doc_id`` that links reach.  Documents without words link with nothing.
 
     Equal sets are one set from the start.  Each n-gram's sets are first compared with the
-    one that has fewest rare n-grams before it; what that links is one component.  Then all
-    pairs of sets from different components that could still be similar are compared, so no
-    link between components is lost, while a large family costs its size, not its square.
+    one that has fewest rare n-grams before it; what that links is one component.  While many pairs of
+    sets from different components could still be similar, each n-gram's sets are compared with
+    another one of them.  At last all such pairs that remain are compared, so no link between
+    components is lost, while a large family costs its size, not its square.
 
     Rows without an id link like others but never name a component.  Rows that repeat an id
     are one document each.
@@ -174,14 +184,35 @@ def near_groups(docs: DataFrame, percent: int = 80, text_col: str = "text") -> D
                   .select(F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b"))
                   .distinct(), "candidate-pairs")
     links = _similar(tried, sets, texts, common, percent)
-    found = stage(components(links), "first-components")
-
-    placed = (shared.join(found, shared.set_id == found.node, "left")
-              .select("gram", "set_id", "n", "left", F.coalesce("component", "set_id").alias("component")))
-    spread = (placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"),
-                                         F.min("n").alias("least")).filter("low <> high").select("gram", "least"))
-    open_rows = stage(placed.join(spread, "gram").filter(could_link(col("left"), col("n"), col("left"), col("least")))
-                      .drop("least"), "open-grams")
+
+    number = 0
+    while True:
+        found = stage(components(links), "components")
+        placed = (shared.join(found, shared.set_id == found.node, "left")
+                  .select("gram", "set_id", "n", "left", F.coalesce("component", "set_id").alias("component")))
+        spread = (placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"),
+                                             F.min("n").alias("least")).filter("low <> high").select("gram", "least"))
+        open_rows = stage(placed.join(spread, "gram").filter(could_link(col("left"), col("n"), col("left"), col("least")))
+                          .drop("least"), "open-grams")
+        per_gram = open_rows.groupBy("gram").agg(F.count("*").alias("sets"))
+        sets_open, pairs_open = per_gram.agg(F.sum("sets"), F.sum(col("sets") * (col("sets") - 1) / 2)).first()
+        if not sets_open or pairs_open <= _FEW_PAIRS * sets_open:
+            break
+        # A large family can be in several components yet.  Another set of each n-gram, met by all others, joins most of them.
+        number += 1
+        hubs = open_rows.groupBy("gram").agg(F.max(F.struct(F.xxhash64("set_id", F.lit(number)).alias("turn"), "set_id", "component",
+                                                            "left", "n")).alias("hub"))
+        again = (open_rows.join(hubs, "gram").filter((col("component") != col("hub.component")) &
+                                                     could_link(col("left"), col("n"), col("hub.left"), col("hub.n")))
+                 .select(F.least("set_id", "hub.set_id").alias("a"), F.greatest("set_id", "hub.set_id").alias("b")).distinct()
+                 .join(tried, ["a", "b"], "left_anti"))
+        again = stage(again, "candidate-pairs")
+        more = _similar(again, sets, texts, common, percent)
+        tried = tried.unionByName(again)
+        if more.isEmpty():
+            break
+        links = links.unionByName(more)
+
     x, y = open_rows.alias("x"), open_rows.alias("y")
     rest = (x.join(y, (col("x.gram") == col("y.gram")) & (col("x.set_id") < col("y.set_id"))
                    & (col("x.component") != col("y.component"))
@@ -196,7 +227,7 @@ def near_groups(docs: DataFrame, percent: int = 80, text_col: str = "text") -> D
     label = F.coalesce("component", "set_id")
     labelled = rows.select("doc_id", "row_key", "set_id", "n").join(found, rows.set_id == found.node, "left").withColumn("label", label)
     place = F.struct(col("doc_id").isNull().alias("unnamed"), "doc_id", "row_key")
-    lowest = labelled.filter("label is not null").groupBy("label").agg(F.min(place).alias("lowest"))
+    lowest = stage(labelled.filter("label is not null").groupBy("label").agg(F.min(place).alias("lowest")), "first-documents")
     return labelled.join(lowest, "label", "left").select(
         "doc_id", col("n").alias("n_shingles"), F.coalesce("lowest.doc_id", "doc_id").alias("component_id"),
         "row_key", (col("lowest").isNull() | (col("lowest.row_key") == col("row_key"))).alias("kept"))
