@@ -6,8 +6,8 @@ table-wide dates per run: the baseline is the table's latest date before the
 run, and a video is carried forward when its own latest date is before the
 table's latest date after the run's new rows.  Those dates form a small
 per-run table (one row per run).  Given it, every video evolves on its own,
-so the history is one shuffle by video followed by a short state walk per
-video in ``applyInPandas``; a group holds one video's observations, at most
+so the history is one shuffle by video followed by a fold over the video's
+sightings and runs in their order.  A group holds one video's observations, at most
 a few per run, so no group grows with the data or with a hot channel.
 
 ``history_by_run_date`` is the loader's date-override mode, where each run is
@@ -20,19 +20,13 @@ from __future__ import annotations
 import datetime as _dt
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reelhist import schemas, session
 from reelhist.functions.text import days_between
 from reelhist.operators import snapshot as snap
 
-WALK_SCHEMA = T.StructType(schemas.METRICS.fields + [
-    T.StructField("run_idx", T.IntegerType()),
-    T.StructField("kind", T.StringType()),
-])
-
 NEW, EXISTING, CARRIED = "new", "existing", "carried"
 
 
@@ -82,99 +76,77 @@ def chain_dates(rows, carry_skipped: frozenset[str] = frozenset()) -> list[RunDa
     return out
 
 
-def _walk_batches(runs: list[RunDates]):
-    """Build the state walk over batches of rows sorted by video and run.
+def _let(value: Column, body) -> Column:
+    """``body(value)`` with ``value`` worked out once."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def _metric_row(day: Column, source: Column, likes_delta, views_delta, delta_days, removed, run: Column, kind: str) -> Column:
+    whole = lambda c: (c if isinstance(c, Column) else F.lit(c)).cast("long")
+    return F.struct(day.alias("data_date"), *(source[c].alias(c) for c in ("views", "likes", "comments", "er")),
+                    whole(likes_delta).alias("likes_delta"), whole(views_delta).alias("views_delta"),
+                    whole(delta_days).alias("delta_days"), whole(removed).alias("removed"), run.alias("run_idx"), F.lit(kind).alias("kind"))
 
-    Spark hash-partitions the observations by video and sorts each partition,
-    so one video's rows are consecutive; a video cut by a batch boundary is
-    held back and finished with the next batch.  The returned function uses
-    only pyarrow and plain tuples, so it ships to executors by value.
+
+def _step(state: Column, event: Column) -> Column:
+    """The state after an event: a sighting of the video, or the end of a run.
+
+    ``rows`` are the video's metric rows so far and ``dates`` their dates, ``last`` is the row at its latest date
+    and ``base`` the one at the running run's baseline date.
     """
-    dates = [(r.baseline, r.after_new, r.run_date) for r in runs]
-    names = WALK_SCHEMA.fieldNames()
-    kinds = (NEW, EXISTING, CARRIED)
-
-    def sub(a, b):
-        return None if a is None or b is None else a - b
-
-    def walk_video(vid, obs_rows, out):
-        by_run = {}
-        for idx, d, v, lk, c, e in obs_rows:
-            by_run.setdefault(idx, []).append((d, v, lk, c, e))
-        hist = {}
-        for idx in range(min(by_run), len(dates)):
-            baseline, after_new, run_date = dates[idx]
-            obs = by_run.get(idx)
-            if obs:
-                base = hist.get(baseline) if baseline is not None else None
-                for d, v, lk, c, e in obs:
-                    if d in hist:
-                        continue
-                    if base is not None:
-                        row = (vid, d, v, lk, c, e, sub(lk, base[3]), sub(v, base[2]),
-                               (d - baseline).days, base[9], idx, kinds[1])
-                    else:
-                        row = (vid, d, v, lk, c, e, lk, v, 0, 0, idx, kinds[0])
-                    hist[d] = row
-                    out.append(row)
-            if run_date is None or not hist:
-                continue
-            own = max(hist)
-            if after_new is not None and own < after_new and run_date not in hist:
-                last = hist[own]
-                row = (vid, run_date, last[2], last[3], last[4], last[5], 0, 0,
-                       (run_date - own).days, 1, idx, kinds[2])
-                hist[run_date] = row
-                out.append(row)
-
-    def run(batches):
-        import pyarrow as pa
-
-        schema = pa.schema([
-            ("yt_reel_id", pa.string()), ("data_date", pa.date32()), ("views", pa.int64()),
-            ("likes", pa.int64()), ("comments", pa.int64()), ("er", pa.float64()),
-            ("likes_delta", pa.int64()), ("views_delta", pa.int64()),
-            ("delta_days", pa.int64()), ("removed", pa.int64()),
-            ("run_idx", pa.int32()), ("kind", pa.string())])
-
-        def emit(out):
-            cols = list(zip(*out)) if out else [[] for _ in names]
-            return pa.RecordBatch.from_arrays(
-                [pa.array(list(c), type=schema.field(i).type) for i, c in enumerate(cols)],
-                schema=schema)
-
-        pending_vid, pending = None, []
-        for batch in batches:
-            cols = [batch.column(n).to_pylist() for n in
-                    ("yt_reel_id", "run_idx", "data_date", "views", "likes", "comments", "er")]
-            out = []
-            for vid, idx, d, v, lk, c, e in zip(*cols):
-                if vid != pending_vid:
-                    if pending:
-                        walk_video(pending_vid, pending, out)
-                    pending_vid, pending = vid, []
-                pending.append((idx, d, v, lk, c, e))
-            if out:
-                yield emit(out)
-        if pending:
-            out = []
-            walk_video(pending_vid, pending, out)
-            yield emit(out)
-
-    return run
+    base, last = state["base"], state["last"]
+    sighting = F.when(base.isNull(), _metric_row(event["day"], event, event["likes"], event["views"], 0, 0, event["run"], NEW)).otherwise(
+        _metric_row(event["day"], event, event["likes"] - base["likes"], event["views"] - base["views"],
+                    F.datediff(event["day"], base["data_date"]), base["removed"], event["run"], EXISTING))
+    carried = _metric_row(event["day"], last, 0, 0, F.datediff(event["day"], last["data_date"]), 1, event["run"], CARRIED)
+    stored = F.array_contains(state["dates"], event["day"])
+    row = F.when(~event["ends"], F.when(~stored, sighting)).otherwise(
+        F.when(event["day"].isNotNull() & (last["data_date"] < event["after_new"]) & ~stored, carried))
+
+    def added(r: Column) -> Column:
+        later = last.isNull() | (r["data_date"] > last["data_date"])
+        return F.when(r.isNull(), state).otherwise(F.struct(
+            F.concat(state["rows"], F.array(r)).alias("rows"), F.concat(state["dates"], F.array(r["data_date"])).alias("dates"),
+            F.when(later, r).otherwise(last).alias("last"), base.alias("base")))
+
+    def next_run(s: Column) -> Column:
+        day = event["next_baseline"]
+        found = (F.when(s["last"]["data_date"] == day, s["last"])
+                 .when(s["last"]["data_date"] > day, F.get(F.filter(s["rows"], lambda r: r["data_date"] == day), F.lit(0))))
+        return F.struct(s["rows"].alias("rows"), s["dates"].alias("dates"), s["last"].alias("last"), found.alias("base"))
+
+    after = _let(row, added)
+    return F.when(event["ends"], _let(after, next_run)).otherwise(after)
+
+
+ROW = ("struct<data_date: date, views: bigint, likes: bigint, comments: bigint, er: double, likes_delta: bigint, "
+       "views_delta: bigint, delta_days: bigint, removed: bigint, run_idx: int, kind: string>")
+EVENT = ("struct<run: int, ends: boolean, day: date, views: bigint, likes: bigint, comments: bigint, er: double, "
+         "after_new: date, next_baseline: date>")
 
 
 def replay_walk(observations: DataFrame, runs: list[RunDates]) -> DataFrame:
-    """Metric rows of every run, with the run index and kind of each row."""
+    """Metric rows of every run, with the run index and kind of each row.
+
+    A video's sightings and the ends of all runs since its first one form one sorted list of events,
+    which a fold turns into its rows.
+    """
     spark = observations.sparkSession
-    index = spark.createDataFrame(
-        [(r.run_id, i) for i, r in enumerate(runs)], "run_id string, run_idx int")
-    obs = observations.join(F.broadcast(index), "run_id").select(
-        "yt_reel_id", "run_idx", "data_date", "views", "likes", "comments", "er")
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return (obs.repartition(parts, "yt_reel_id")
-            .sortWithinPartitions("yt_reel_id", "run_idx", "data_date")
-            .mapInArrow(_walk_batches(runs), WALK_SCHEMA))
+    index = spark.createDataFrame([(r.run_id, i) for i, r in enumerate(runs)], "run_id string, run int")
+    following = [r.baseline for r in runs[1:]] + [None]
+    ends = spark.createDataFrame([(i, True, r.run_date, None, None, None, None, r.after_new, n)
+                                  for i, (r, n) in enumerate(zip(runs, following))], EVENT.removeprefix("struct<").removesuffix(">"))
+    all_ends = ends.select(F.collect_list(F.struct(*ends.columns).cast(EVENT))).scalar()
+    sighting = F.struct("run", F.lit(False), F.col("data_date"), "views", "likes", "comments", "er", F.lit(None), F.lit(None)).cast(EVENT)
+    videos = (observations.join(F.broadcast(index), "run_id").groupBy("yt_reel_id")
+              .agg(F.collect_list(sighting).alias("seen"), F.min("run").alias("first"))
+              .withColumn("ends", all_ends))
+    events = F.array_sort(F.concat("seen", F.filter("ends", lambda e: e["run"] >= F.col("first"))))
+    empty = F.lit(None).cast(f"struct<rows: array<{ROW}>, dates: array<date>, last: {ROW}, base: {ROW}>")
+    start = F.struct(F.array().cast(f"array<{ROW}>").alias("rows"), F.array().cast("array<date>").alias("dates"),
+                     empty["last"].alias("last"), empty["base"].alias("base"))
+    rows = F.aggregate(events, start, _step, lambda s: s["rows"])
+    return videos.select("yt_reel_id", F.explode(rows).alias("row")).select("yt_reel_id", "row.*")
 
 
 def replay(manifest: DataFrame, files: DataFrame, rows: DataFrame,

@@ -10,7 +10,6 @@ import datetime as dt
 import io
 import re
 import zipfile
-import zlib
 from collections.abc import Iterator
 from xml.etree import ElementTree
 
@@ -26,8 +25,6 @@ LINK = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 HEADERS = {"Url": "url", "Social": "social", "Likes": "likes", "Unused": "unused", "Comments": "comments",
            "Views": "views", "ER": "er", "Text": "text", "Date": "date"}
 COUNTERS = {"likes", "unused", "comments", "views"}
-UNREADABLE = (zipfile.BadZipFile, zlib.error, ElementTree.ParseError, KeyError, IndexError, ValueError, EOFError,
-              StopIteration, NotImplementedError, RuntimeError)
 DECODED = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in schemas.EXPORT_ROWS) + ", unreadable boolean"
 
 
@@ -40,7 +37,8 @@ def _cell(cell, shared: list[str]) -> str | float | None:
     """A cell's value: text, number, or null where it is empty or an error."""
     kind = cell.get("t", "n")
     if kind == "inlineStr":
-        return _text(cell.find(f"{MAIN}is"))
+        inline = cell.find(f"{MAIN}is")
+        return None if inline is None else _text(inline)
     value = cell.findtext(f"{MAIN}v")
     if value is None or kind == "e":
         return None
@@ -66,24 +64,54 @@ def _typed(name: str, value: str | float | None):
     return value
 
 
-def read_workbook(content: bytes) -> list[dict]:
-    """Rows of the first sheet under its header row, with their sheet row numbers."""
+def _elements(book: zipfile.ZipFile, name: str, tag: str) -> Iterator[ElementTree.Element]:
+    """Each finished element of a part of the workbook, freed again once the next one is asked for."""
+    with book.open(name) as part:
+        events = ElementTree.iterparse(part, events=("start", "end"))
+        parents = []
+        for event, element in events:
+            if event == "start":
+                parents.append(element)
+                continue
+            parents.pop()
+            if element.tag == f"{MAIN}{tag}":
+                yield element
+                parents[-1].remove(element)
+
+
+def _column(reference: str | None, following: int) -> int:
+    """A cell's column from 1; a cell without a reference stands right of the one before."""
+    letters = re.match("[A-Z]*", reference or "")[0]
+    number = 0
+    for letter in letters:
+        number = number * 26 + ord(letter) - 64
+    return number or following
+
+
+def read_workbook(content: bytes) -> Iterator[dict]:
+    """Rows of the first sheet under its header row, with their sheet row numbers.
+
+    The sheet is read row by row, so it is never in memory as a whole.  Rows and
+    cells may leave out their references; they then follow the ones before.
+    """
     with zipfile.ZipFile(io.BytesIO(content)) as book:
         first = next(ElementTree.fromstring(book.read("xl/workbook.xml")).iter(f"{MAIN}sheet")).get(LINK)
         links = ElementTree.fromstring(book.read("xl/_rels/workbook.xml.rels"))
         target = next(link.get("Target") for link in links if link.get("Id") == first)
         shared = []
         if "xl/sharedStrings.xml" in book.namelist():
-            shared = [_text(i) for i in ElementTree.fromstring(book.read("xl/sharedStrings.xml")).iter(f"{MAIN}si")]
-        sheet = ElementTree.fromstring(book.read(target.lstrip("/") if target.startswith("/") else f"xl/{target}"))
-    columns, rows = {}, []
-    for row in sheet.iter(f"{MAIN}row"):
-        cells = {re.match("[A-Z]+", c.get("r"))[0]: _cell(c, shared) for c in row.iter(f"{MAIN}c")}
-        if row.get("r") == "1":
-            columns = {at: HEADERS[name] for at, name in cells.items() if name in HEADERS}
-        elif cells:
-            rows.append({"sheet_row": int(row.get("r"))} | {n: _typed(n, cells.get(at)) for at, n in columns.items()})
-    return rows
+            shared = [_text(i) for i in _elements(book, "xl/sharedStrings.xml", "si")]
+        columns, number = {}, 0
+        for row in _elements(book, target.lstrip("/") if target.startswith("/") else f"xl/{target}", "row"):
+            number = int(row.get("r") or number + 1)
+            cells, at = {}, 0
+            for cell in row.iter(f"{MAIN}c"):
+                at = _column(cell.get("r"), at + 1)
+                cells[at] = _cell(cell, shared)
+            if number == 1:
+                columns = {at: HEADERS[name] for at, name in cells.items() if name in HEADERS}
+            elif cells:
+                yield {"sheet_row": number} | {n: _typed(n, cells.get(at)) for at, n in columns.items()}
 
 
 def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -92,7 +120,7 @@ def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for path, content in zip(batch["path"], batch["content"]):
             try:
                 rows = [r | {"path": path, "unreadable": False} for r in read_workbook(bytes(content))]
-            except UNREADABLE:
+            except Exception:  # whatever is wrong with a file, it is reported and the others load
                 rows = [{"path": path, "unreadable": True}]
             yield pd.DataFrame(rows, columns=names, dtype=object)
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import io
+import re
 import zipfile
 from xml.sax.saxutils import escape
 
@@ -50,8 +51,42 @@ def test_cells_of_every_kind():
     row = [URL + "v1", "tube", 3, None, "x", 100, 0.5, "[Fox & bear] one", 45272.5]
     expected = {"sheet_row": 2, "url": URL + "v1", "social": "tube", "likes": 3, "unused": None, "comments": None,
                 "views": 100, "er": 0.5, "text": "[Fox & bear] one", "date": "2023-12-12 12:00:00"}
-    assert read_workbook(workbook([HEAD, row])) == [expected]
-    assert read_workbook(workbook([["Extra", *HEAD], [1, *row]], shared=True)) == [expected]
+    assert list(read_workbook(workbook([HEAD, row]))) == [expected]
+    assert list(read_workbook(workbook([["Extra", *HEAD], [1, *row]], shared=True))) == [expected]
+
+
+def without(content, *patterns):
+    """The workbook with some text taken out of its sheets."""
+    out = io.BytesIO()
+    with zipfile.ZipFile(io.BytesIO(content)) as old, zipfile.ZipFile(out, "w") as new:
+        for name in old.namelist():
+            text = old.read(name).decode()
+            for pattern in patterns if "sheet" in name else ():
+                text = re.sub(pattern, "", text)
+            new.writestr(name, text)
+    return out.getvalue()
+
+
+def test_cells_and_rows_without_references():
+    rows = [HEAD, [URL + "v1", "tube", 3, 0, 1, 100], [URL + "v2", "", 4, 0, 1, 200]]
+    whole = list(read_workbook(workbook(rows)))
+    assert [(r["sheet_row"], r["url"], r["views"]) for r in whole] == [(2, URL + "v1", 100), (3, URL + "v2", 200)]
+    assert list(read_workbook(without(workbook(rows), ' r="[A-Z]*[0-9]+"'))) == whole
+    # Only the first cell of a row says where it stands.
+    assert list(read_workbook(without(workbook(rows), ' r="[B-Z][0-9]+"'))) == whole
+    empty = without(workbook(rows), "<is><r><t></t></r><r><t></t></r></is>")
+    assert [r["social"] for r in read_workbook(empty)] == ["tube", None]
+
+
+def test_a_file_that_breaks_the_reader_is_reported(spark):
+    """Made-up damage: the sheet's part is missing, a shared string is out of range, a reference is no cell."""
+    good = workbook([HEAD, [URL + "v1"]])
+    bad = [good.replace(b"sheet2.xml", b"sheet9.xml"), without(workbook([HEAD, [URL + "v1"]], shared=True), "<v>0</v>"),
+           workbook([HEAD, [URL + "v1"]]).replace(b'r="1"', b'r="x"')]
+    files = spark.createDataFrame([(str(i), c) for i, c in enumerate([good, *bad])], "path string, content binary")
+    got = decode_workbooks(files).collect()
+    assert [r.url for r in got if r.path == "0"] == [URL + "v1"]
+    assert {r.path for r in got} <= {"0", "1", "2", "3"} and any(r.unreadable for r in got)
 
 
 def test_unreadable_and_empty_workbooks(spark):
