@@ -31,17 +31,6 @@ def work_list_from_file(channel_list: DataFrame) -> DataFrame:
         F.lit(None).cast("string").alias("yt_channel_id"))
 
 
-def pending_channels(work: DataFrame) -> DataFrame:
-    """Work-list entries still marked failed."""
-    return work.where(F.col("status") == snap.FAILED)
-
-
-def fetch_status_counts(work: DataFrame) -> DataFrame:
-    """Failed and total entries of a work list."""
-    return work.agg(F.count(F.when(F.col("status") == snap.FAILED, 1)).alias("n_failed"),
-                    F.count("*").alias("n_total"))
-
-
 def unknown_listed_channels(channel_list: DataFrame, channels: DataFrame) -> DataFrame:
     """Channel-list URLs the channel table does not know, with line counts."""
     listed = channel_list.select(rstrip_whitespace("url").alias("url"),
