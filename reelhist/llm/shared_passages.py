@@ -102,11 +102,11 @@ def _matches(parsed: DataFrame) -> DataFrame:
     """Every place of a seed beside its hub, the place with the smallest id: ``row_key, id, place, hub_key, hub_place, later``.
 
     Seeds are sorted over all tasks, so that each hub stands before its matches and a seed that very many documents
-    hold is spread over several tasks.  A task can't see the hub of the seed it begins with; these hubs,
-    one per task at most, are looked up afterwards.
+    hold is spread over several tasks.  A task can't see the hub of the seed it begins with, so each one marks what it
+    has of its first seed and the hub of its last; the hubs of these seeds, two per task at most, are found from that.
     """
     order = ["seed", "id", "row_key", "place"]
-    schema = "seed long, row_key long, id long, place int, hub_key long, hub_place int, later boolean, begins boolean"
+    schema = "seed long, id long, row_key long, place int, hub_id long, hub_key long, hub_place int, edge boolean"
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         begin = hub = None
@@ -126,30 +126,19 @@ def _matches(parsed: DataFrame) -> DataFrame:
             # The first row was handed on from the batch before.
             out = out[out > 0] if hub is not None else out
             hub = {c: col[c][head[-1:]] for c in order}
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x) for x in (col["seed"][out], col["row_key"][out], col["id"][out], col["place"][out], col["row_key"][head[out]],
-                                       col["place"][head[out]], col["id"][out] > col["id"][head[out]], begins[out])],
-                names=["seed", "row_key", "id", "place", "hub_key", "hub_place", "later", "begins"])
-
-    found = stage(parsed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(match, schema), "seed-matches")
-    begun = found.filter("begins")
-    hubs = (parsed.join(F.broadcast(begun.select("seed").distinct()), "seed").groupBy("seed")
-            .agg(F.min(F.struct("id", "row_key", "place")).alias("hub")).orderBy("seed").collect())
-    known = {c: np.array([r[c] if c == "seed" else r.hub[c] for r in hubs], np.int64) for c in order}
+            yield row(col, out, head[out], begins[out])
+        if hub is not None:
+            yield row(hub, np.zeros(1, int), np.zeros(1, int), np.ones(1, bool))
 
-    def complete(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            at = np.searchsorted(known["seed"], batch.column("seed").to_numpy())
-            hub = {c: known[c][at] for c in order[1:]}
-            own = {c: batch.column(c).to_numpy() for c in order[1:]}
-            out = (own["row_key"] != hub["row_key"]) | (own["place"] != hub["place"])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(x[out]) for x in (own["row_key"], own["id"], own["place"], hub["row_key"], hub["place"].astype(np.int32),
-                                            own["id"] > hub["id"])], names=columns)
+    def row(col: dict[str, np.ndarray], at: np.ndarray, hub: np.ndarray, edge: np.ndarray) -> pa.RecordBatch:
+        found = [*(col[c][at] for c in order), col["id"][hub], col["row_key"][hub], col["place"][hub], edge]
+        return pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=[*order, "hub_id", "hub_key", "hub_place", "edge"])
 
-    columns = ["row_key", "id", "place", "hub_key", "hub_place", "later"]
-    late = begun.mapInArrow(complete, "row_key long, id long, place int, hub_key long, hub_place int, later boolean")
-    return found.filter("not begins").select(columns).unionByName(late)
+    found = stage(parsed.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(match, schema), "seed-matches")
+    hubs = found.filter("edge").groupBy("seed").agg(F.min(F.struct("id", "row_key", "place")).alias("hub"))
+    hub_id, hub_key, hub_place = (F.coalesce(f"hub.{c}", own) for c, own in (("id", "hub_id"), ("row_key", "hub_key"), ("place", "hub_place")))
+    return (found.join(F.broadcast(hubs), "seed", "left").filter((F.col("row_key") != hub_key) | (F.col("place") != hub_place))
+            .select("row_key", "id", "place", hub_key.alias("hub_key"), hub_place.alias("hub_place"), (F.col("id") > hub_id).alias("later")))
 
 
 def held_earlier(docs: DataFrame, length: int = LENGTH, text_col: str = "text") -> DataFrame:
