@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 # Prefix removed from export links to get the video id.
 WATCH_PREFIX = "https://www.tube.example/watch?v="
 
+# Starts of links that name a video, whatever parameters follow.
+VIDEO_LINKS = (WATCH_PREFIX, "https://www.tube.example/shorts/")
+
 # Unicode white space as Python's str.isspace() defines it: tab to carriage
 # return, the four information separators U+001C-U+001F, space, U+0085,
 # no-break space, ogham space mark, U+2000-U+200A, line and paragraph
@@ -61,6 +64,20 @@ def video_id(url: Column | str, prefix: str = WATCH_PREFIX) -> Column:
     return strip_whitespace(F.replace(_col(url), F.lit(prefix), F.lit("")))
 
 
+def own_video_id(url: Column | str) -> Column:
+    """The id that all links to one video share: parameters and what else follows it are left out.
+
+    It reaches up to the first ``&``, ``?``, ``#``, ``/`` or white space.  Links of another
+    shape keep the id of ``video_id``.
+    """
+    link = strip_whitespace(url)
+    own = video_id(url)
+    for prefix in VIDEO_LINKS:
+        rest = F.substring(link, len(prefix) + 1, 1 << 30)
+        own = F.when(F.startswith(link, F.lit(prefix)), F.regexp_replace(rest, rf"(?s)[&?#/{WHITESPACE_CLASS[1:-1]}].*", "")).otherwise(own)
+    return own
+
+
 def clean_text(text: Column | str) -> Column:
     """Keep letters, numbers, spaces and ``[ ] " : . , /``; drop line feeds."""
     return F.regexp_replace(_col(text), CLEAN_DROP, "")

@@ -20,13 +20,15 @@ from reelhist.operators import history as hist
 from reelhist.operators import ledger
 from reelhist.operators import membership as mem
 from reelhist.operators import metrics as met
+from reelhist.operators import missed_tags
 from reelhist.operators import snapshot as snap
 from reelhist.plans import load as ld
 from reelhist.plans import reports as rep
+from reelhist.plans import survival
 from reelhist.sources import manifest as mf
 from reelhist.sources.store import ParquetStore
 from reelhist.sources.tables import read_input, read_rules
-from reelhist.sources.workbooks import decode_workbooks
+from reelhist.sources.workbooks import ARRIVED, decode_arrived, decode_workbooks
 from reelhist.streaming import ingest as stream
 
 
@@ -305,6 +307,12 @@ def retag_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return cat.retag_catalog(_catalog(s, i.rules), s, i.rules)
 
 
+def suggest_missed_tags(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Franchises for untagged videos whose titles miss a rule's key by one character."""
+    i = _inputs(spark, data_dir)
+    return missed_tags.suggest_missed_tags(_catalog(i.snapshot(), i.rules), i.rules)
+
+
 def untagged_title_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Title words of untagged catalog videos, counted by videos."""
     i = _inputs(spark, data_dir)
@@ -405,6 +413,13 @@ def publish_to_first_seen(spark: SparkSession, data_dir: str) -> DataFrame:
     return rep.publish_to_first_seen(cat.backfill_catalog(s, i.rules), _members(i, s))
 
 
+def survival_by_franchise(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per franchise and number of days: the share of its videos that stay online longer."""
+    i = _inputs(spark, data_dir).with_own_ids()
+    s = _snapshot(i)
+    return survival.survival_by_franchise(_members(i, s, scope="channel"), s, cat.backfill_catalog(s, i.rules))
+
+
 # Metric history -------------------------------------------------------------------------
 
 def replay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -554,6 +569,21 @@ def undo_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.metrics()
 
 
+def repair_link_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All three tables with one id per video, whatever parameters its links carry; return the metric table."""
+    store = ParquetStore(spark, session.scratch_path(spark, "store"))
+    ld.backfill(store, _inputs(spark, data_dir).with_own_ids())
+    return store.metrics()
+
+
+def thin_metric_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the stored metric table by one that keeps old history weekly, with the same totals."""
+    store = ParquetStore(spark, session.scratch_path(spark, "store"))
+    ld.backfill(store, _inputs(spark, data_dir))
+    ld.compact(store, met.thin)
+    return store.metrics()
+
+
 def load_collector_folder(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load a collector's raw files into the three tables; return metric rows with their videos' tags.
 
@@ -592,13 +622,20 @@ def _stream_paths(spark: SparkSession, purpose: str) -> tuple[str, str]:
 
 
 def ingest_export_files_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pick up listed export files as a stream, counting each file's rows once."""
+    """Pick up listed export files and their rows as streams, counting each row once."""
     session.prepare(spark)
-    files = stream.stream_table(spark, data_dir, "export_files")
-    rows = read_input(spark, data_dir, "export_rows")
+    files, rows = (stream.stream_table(spark, data_dir, name) for name in ("export_files", "export_rows"))
     sink, checkpoint = _stream_paths(spark, "ingest-files")
-    stream.run_available(stream.file_counts(files, rows), sink, checkpoint)
-    return spark.read.schema("path string, data_date date, size_bytes long, n_rows long").parquet(sink)
+    stream.count_files(files, rows, sink, checkpoint)
+    return stream.counted_files(spark, sink)
+
+
+def stream_workbook_folder(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Decode each workbook of a collector's folder once, as it arrives; bad ones give a row with the problem."""
+    session.prepare(spark)
+    sink, checkpoint = _stream_paths(spark, "workbooks")
+    stream.run_available(decode_arrived(stream.stream_table(spark, data_dir, "collector_files")), sink, checkpoint)
+    return spark.read.schema(ARRIVED).parquet(sink)
 
 
 def stream_dedupe_export_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -132,6 +132,21 @@ def carry_forward(state: DataFrame, run_date: Column, *, stored: DataFrame | Non
     return carried.join(stored.select(*KEY), KEY, "left_anti")
 
 
+def thin(stats: DataFrame, keep_days: int = 30) -> DataFrame:
+    """The metric table with one row per video and calendar week where it is older than ``keep_days``.
+
+    Of a week's older rows the last one stays, and takes over the sums of all their deltas.
+    So no total changes, each video keeps its last row, and thinning again changes nothing.
+    """
+    latest = latest_date_value(stats)
+    recent = F.datediff(latest, "data_date") < keep_days
+    deltas = ["likes_delta", "views_delta", "delta_days"]
+    kept = [c for c in schemas.METRIC_COLUMNS if c not in ("yt_reel_id", *deltas)]
+    weeks = stats.where(~recent).groupBy("yt_reel_id", F.trunc("data_date", "week").alias("_week")).agg(
+        F.max_by(F.struct(*kept), "data_date").alias("_last"), *(F.sum(c).alias(c) for c in deltas))
+    return _metrics(stats.where(recent)).unionByName(_metrics(weeks.select("yt_reel_id", "_last.*", *deltas)))
+
+
 def run_stats(*parts: DataFrame) -> DataFrame:
     """Combine new, changed and carried rows of one run."""
     out = parts[0]

@@ -57,6 +57,11 @@ def loaded_lines(manifest: DataFrame, files: DataFrame) -> DataFrame:
             .join(dated_files(files), "path"))
 
 
+def row_video_id(rows: DataFrame) -> Column:
+    """The video id of an export row: its column ``yt_reel_id`` where the rows carry one, else from the link."""
+    return F.col("yt_reel_id") if "yt_reel_id" in rows.columns else video_id("url").alias("yt_reel_id")
+
+
 def candidate_rows(manifest: DataFrame, files: DataFrame, rows: DataFrame) -> DataFrame:
     """Every export row that can enter a snapshot, repeated copies included.
 
@@ -65,7 +70,7 @@ def candidate_rows(manifest: DataFrame, files: DataFrame, rows: DataFrame) -> Da
     """
     r = rows.select(
         "path", "sheet_row", "url", "views", "likes", "comments", "er", "text", "date",
-        video_id("url").alias("yt_reel_id"))
+        row_video_id(rows))
     r = r.where(F.col("yt_reel_id").isNotNull() & (F.length("yt_reel_id") > 0))
     return r.join(broadcast_if_small(loaded_lines(manifest, files)), "path")
 

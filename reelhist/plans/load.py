@@ -13,12 +13,14 @@ over runs (see ``operators.history`` and ``operators.membership``).
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Callable
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from reelhist import schemas
+from reelhist.functions.text import own_video_id
 from reelhist.operators import catalog as cat
 from reelhist.operators import history as hist
 from reelhist.operators import ledger
@@ -49,6 +51,10 @@ class Inputs:
         """The inputs as if ``run_id`` had never been collected."""
         return Inputs(self.manifest.where(F.col("run_id") != F.lit(run_id)), self.files, self.rows, self.rules)
 
+    def with_own_ids(self) -> "Inputs":
+        """The inputs with one id per video, whatever parameters its links carry."""
+        return replace(self, rows=self.rows.withColumn("yt_reel_id", own_video_id("url")))
+
 
 def backfill(store: ParquetStore, inputs: Inputs) -> None:
     """Load every run of ``inputs`` into an empty store as one published batch."""
@@ -78,6 +84,43 @@ def undo_run(store: ParquetStore, inputs: Inputs, run_id: str) -> bool:
             return True
 
 
+def repair_links(store: ParquetStore, inputs: Inputs) -> None:
+    """Reunite videos that the store holds under several ids, because their links carried parameters.
+
+    A video's old views were counted again as the gains of each further id, so all tables are
+    built anew from the loaded runs and replace the old ones at once.  Later
+    loads must take ``inputs.with_own_ids()`` too.
+    """
+    own = inputs.with_own_ids()
+    while True:
+        base = store.pinned()
+        kept = own.manifest.where(F.col("run_id").isin(list(base.published())))
+        if base.publish(*_write_all(base, replace(own, manifest=kept)), REBUILT):
+            return
+
+
+def compact(store: ParquetStore, metrics: Callable[[DataFrame], DataFrame] = lambda stats: stats) -> None:
+    """Write the tables of many loads anew as one batch, so that reading them opens few files for each date.
+
+    ``metrics`` may change the metric table on the way, as ``operators.metrics.thin`` does; it must keep each
+    video's last row.  The loaded runs stay the same.  If a load is published meanwhile,
+    the work starts again from the new state.
+    """
+    while True:
+        base = store.pinned()
+        runs = sorted(base.published())
+        if not runs:
+            return
+        attempt = base.start(runs)
+        base.write_catalog(base.catalog().hint("rebalance"), attempt)
+        base.write_membership(base.membership(), attempt)
+        base.write_metrics(metrics(base.metrics()), attempt)
+        base.write_latest(base.latest(), attempt)
+        base.write_skipped(base.skipped().hint("rebalance"), attempt)
+        if base.publish(runs, attempt, REBUILT):
+            return
+
+
 def _write_all(store: ParquetStore, inputs: Inputs) -> tuple[list[str], str]:
     """Write the tables that all runs of ``inputs`` give; return the runs and the unpublished attempt."""
     runs = sorted(r["run_id"] for r in inputs.manifest.select("run_id").distinct().collect())

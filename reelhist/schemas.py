@@ -66,7 +66,14 @@ KEYWORD_RULES = T.StructType([
     T.StructField("channel", T.StringType()),
 ])
 
+COLLECTOR_FILES = T.StructType([
+    T.StructField("path", T.StringType()),
+    T.StructField("modified", T.TimestampNTZType()),
+    T.StructField("content", T.BinaryType()),
+])
+
 INPUTS = {
+    "collector_files": COLLECTOR_FILES,
     "export_rows": EXPORT_ROWS,
     "export_files": EXPORT_FILES,
     "manifest_lines": MANIFEST_LINES,

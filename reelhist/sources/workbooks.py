@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import datetime as dt
 import io
+import math
 import re
 import zipfile
 from collections.abc import Iterator
@@ -53,13 +54,18 @@ def _typed(name: str, value: str | float | None):
         return None
     if name in COUNTERS or name == "er":
         try:
-            return int(float(value)) if name in COUNTERS else float(value)
-        except (ValueError, OverflowError):
+            number = float(value)
+        except ValueError:
             return None
+        if name == "er":
+            return number if math.isfinite(number) else None
+        return int(number) if number.is_integer() and abs(number) < 2 ** 63 else None
     if isinstance(value, float):
         if name == "date":  # days since the format's day zero
-            moment = dt.datetime(1899, 12, 30) + dt.timedelta(seconds=round(value * 86400))
-            return moment.strftime("%Y-%m-%d %H:%M:%S")
+            try:
+                return str(dt.datetime(1899, 12, 30) + dt.timedelta(seconds=round(value * 86400)))
+            except (ValueError, OverflowError):
+                return None
         return f"{value:.15g}"
     return value
 
@@ -88,8 +94,8 @@ def _column(reference: str | None, following: int) -> int:
     return number or following
 
 
-def read_workbook(content: bytes) -> Iterator[dict]:
-    """Rows of the first sheet under its header row, with their sheet row numbers.
+def sheet_rows(content: bytes) -> Iterator[tuple[int, dict]]:
+    """Rows of the first sheet: their numbers, and their cells' values by column from 1.
 
     The sheet is read row by row, so it is never in memory as a whole.  Rows and
     cells may leave out their references; they then follow the ones before.
@@ -101,17 +107,40 @@ def read_workbook(content: bytes) -> Iterator[dict]:
         shared = []
         if "xl/sharedStrings.xml" in book.namelist():
             shared = [_text(i) for i in _elements(book, "xl/sharedStrings.xml", "si")]
-        columns, number = {}, 0
+        number = 0
         for row in _elements(book, target.lstrip("/") if target.startswith("/") else f"xl/{target}", "row"):
             number = int(row.get("r") or number + 1)
             cells, at = {}, 0
             for cell in row.iter(f"{MAIN}c"):
                 at = _column(cell.get("r"), at + 1)
                 cells[at] = _cell(cell, shared)
-            if number == 1:
-                columns = {at: HEADERS[name] for at, name in cells.items() if name in HEADERS}
-            elif cells:
-                yield {"sheet_row": number} | {n: _typed(n, cells.get(at)) for at, n in columns.items()}
+            yield number, cells
+
+
+def read_workbook(content: bytes) -> Iterator[dict]:
+    """Rows of the first sheet under its header row, with their sheet row numbers."""
+    columns = {}
+    for number, cells in sheet_rows(content):
+        if number == 1:
+            columns = {at: HEADERS[name] for at, name in cells.items() if name in HEADERS}
+        elif cells:
+            yield {"sheet_row": number} | {n: _typed(n, cells.get(at)) for at, n in columns.items()}
+
+
+def read_filled_rows(content: bytes) -> Iterator[dict]:
+    """As ``read_workbook``, for sheets that people have edited.
+
+    Only the export's own columns count, the first nine, under headers in any case.  Rows without a value there
+    are left out, and empty strings are null.
+    """
+    known = {header.lower(): name for header, name in HEADERS.items()}
+    columns = None
+    for number, cells in sheet_rows(content):
+        cells = {at: value for at, value in cells.items() if at <= len(HEADERS) and value not in (None, "")}
+        if columns is None:
+            columns = {at: known[str(name).lower()] for at, name in cells.items() if str(name).lower() in known}
+        elif cells:
+            yield {"sheet_row": number} | {n: _typed(n, cells.get(at)) for at, n in columns.items()}
 
 
 def _decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -132,3 +161,28 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
     ``unreadable`` set; one that holds only headers gives none.
     """
     return files.select("path", F.coalesce("content", F.lit(b"")).alias("content")).mapInPandas(_decode, DECODED)
+
+
+ARRIVED = ("path string, sheet_row int, problem string, url string, views long, likes long, comments long, er double, "
+           "text string, date string")
+UNREADABLE, NO_ROWS = "unreadable", "no rows"
+
+
+def _decode_arrived(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    names = [field.split()[0] for field in ARRIVED.split(", ")]
+    for batch in batches:
+        for path, content in zip(batch["path"], batch["content"]):
+            try:
+                rows = list(read_filled_rows(bytes(content))) or [{"sheet_row": 0, "problem": NO_ROWS}]
+            except Exception:  # whatever is wrong with a file, it is reported and the others go on
+                rows = [{"sheet_row": 0, "problem": UNREADABLE}]
+            yield pd.DataFrame([r | {"path": path} for r in rows], columns=names, dtype=object)
+
+
+def decode_arrived(files: DataFrame) -> DataFrame:
+    """Filled rows of every workbook in ``files`` (``path``, ``content``), which may be a stream.
+
+    A workbook that gives none has one row with ``sheet_row`` 0 and the ``problem``: 'unreadable' or 'no rows'.
+    """
+    books = files.where(F.col("path").endswith(".xlsx"))
+    return books.select("path", F.coalesce("content", F.lit(b"")).alias("content")).mapInPandas(_decode_arrived, ARRIVED)

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from reelhist import jobs
 from reelhist.sources.manifest import decode_manifests
-from reelhist.sources.workbooks import decode_workbooks, read_workbook
+from reelhist.sources.workbooks import ARRIVED, decode_arrived, decode_workbooks, read_workbook
+from reelhist.streaming import ingest as stream
 
 SPACE = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 REL = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -133,3 +134,26 @@ def test_folder_becomes_tagged_history(spark, tmp_path):
     before = store.log_rows()
     jobs._load_folder(store, raw)
     assert store.log_rows() == before
+
+
+def test_workbooks_stream_in_once_and_bad_ones_are_reported(spark, tmp_path):
+    """Made-up workbooks in a folder: headers in another case and order, damage, and no rows; one comes after a restart."""
+    folder = tmp_path / "data" / "channel"
+    folder.mkdir(parents=True)
+    head = ["VIEWS", "url", "Text", "date", "er", "likes", "Comments", "Social", "unused", "Note"]
+    row = [1.5, URL + "v1", " two\nlines ", 45272.5, 0.5, "x", 7, None, None, "aside"]
+    (folder / "a.xlsx").write_bytes(workbook([head, row, [None] * 9 + ["only a note"], ["", "", None]]))
+    (folder / "broken.xlsx").write_bytes(b"cut off")
+    (folder / "headers.xlsx").write_bytes(workbook([HEAD]))
+    (folder / "notes.txt").write_bytes(b"no workbook")
+
+    def arrive():
+        stream.run_available(decode_arrived(stream.workbook_folder(spark, str(tmp_path / "data"))), f"{tmp_path}/sink", f"{tmp_path}/checkpoint")
+        return sorted((r.path.rsplit("/", 1)[1], *r[1:]) for r in spark.read.schema(ARRIVED).parquet(f"{tmp_path}/sink").collect())
+
+    nothing = (None,) * 7
+    first = [("a.xlsx", 2, None, URL + "v1", None, None, 7, 0.5, " two\nlines ", "2023-12-12 12:00:00"),
+             ("broken.xlsx", 0, "unreadable", *nothing), ("headers.xlsx", 0, "no rows", *nothing)]
+    assert arrive() == first
+    (folder / "late.xlsx").write_bytes(workbook([HEAD, [URL + "v2"]]))
+    assert arrive() == [*first, ("late.xlsx", 2, None, URL + "v2", *(None,) * 6)]

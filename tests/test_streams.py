@@ -1,5 +1,7 @@
 """Streaming jobs reach the batch answers and do not reprocess after a restart."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -26,13 +28,27 @@ def test_stream_dedupe_keeps_one_row_per_key(spark, small_dir):
 def test_file_ingest_restart_does_not_reprocess(spark, small_dir):
     base = session.scratch_path(spark, "test-ingest")
     sink, checkpoint = f"{base}/sink", f"{base}/checkpoint"
-    rows = read_input(spark, small_dir, "export_rows")
     for _ in range(2):
-        files = stream.stream_table(spark, small_dir, "export_files")
-        stream.run_available(stream.file_counts(files, rows), sink, checkpoint)
-    out = spark.read.parquet(sink)
-    listed = read_input(spark, small_dir, "export_files")
-    assert out.count() == listed.count() == out.select("path").distinct().count()
+        files, rows = (stream.stream_table(spark, small_dir, name) for name in ("export_files", "export_rows"))
+        stream.count_files(files, rows, sink, checkpoint)
+    counts = read_input(spark, small_dir, "export_rows").groupBy("path").count()
+    want = read_input(spark, small_dir, "export_files").join(counts, "path", "left").select(
+        "path", F.to_date("modified"), "size_bytes", F.coalesce("count", F.lit(0)))
+    assert rows_of(stream.counted_files(spark, sink)) == rows_of(want)
+
+
+def test_rows_count_once_whenever_their_file_is_listed(spark, tmp_path):
+    """Made-up arrivals in three parts: rows before their file's listing, and more rows after it."""
+    day = dt.datetime(2024, 3, 1, 10)
+    parts = [([], ["a", "a"]), ([("a", day, 9), ("empty", day, 0)], ["b"]), ([("b", day, 5)], ["a", "b"])]
+    for listed, paths in parts:
+        rows = [(p, i, *[None] * 9) for i, p in enumerate(paths, 2)]
+        for name, data in (("export_files", listed), ("export_rows", rows)):
+            spark.createDataFrame(data, schemas.INPUTS[name]).write.mode("append").parquet(f"{tmp_path}/{name}.parquet")
+        streams = (stream.stream_table(spark, str(tmp_path), name) for name in ("export_files", "export_rows"))
+        stream.count_files(*streams, f"{tmp_path}/sink", f"{tmp_path}/checkpoint")
+    got = {(r.path, r.size_bytes, r.n_rows) for r in stream.counted_files(spark, f"{tmp_path}/sink").collect()}
+    assert got == {("a", 9, 3), ("b", 5, 2), ("empty", 0, 0)}
 
 
 def test_streamed_runs_equal_replay(spark, small_dir):
