@@ -9,6 +9,8 @@ folder under the session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,7 @@ from reelhist.operators import membership as mem
 from reelhist.operators import metrics as met
 from reelhist.operators import missed_tags
 from reelhist.operators import snapshot as snap
+from reelhist.plans import forecast
 from reelhist.plans import load as ld
 from reelhist.plans import reports as rep
 from reelhist.plans import survival
@@ -420,6 +423,16 @@ def survival_by_franchise(spark: SparkSession, data_dir: str) -> DataFrame:
     return survival.survival_by_franchise(_members(i, s, scope="channel"), s, cat.backfill_catalog(s, i.rules))
 
 
+def forecast_views(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every video's views two weeks after the latest run, and the forecasts that were possible two weeks before it."""
+    s = _snapshot(_inputs(spark, data_dir).with_own_ids())
+    runs = [r["run_id"] for r in s.select("run_id").distinct().collect()]  # one per collector run
+    made = [forecast.forecast_views(s, run, target) for run, target in forecast.base_runs(runs, 14)]
+    if not made:
+        return spark.createDataFrame([], "made_at string, yt_reel_id string, target_date date, views_forecast double")
+    return functools.reduce(DataFrame.unionByName, made)
+
+
 # Metric history -------------------------------------------------------------------------
 
 def replay_runs(spark: SparkSession, data_dir: str) -> DataFrame:
