@@ -24,7 +24,8 @@ _STEP = np.uint64(0x9E3779B97F4A7C15)
 
 
 def words_of(text: str | None) -> list[str]:
-    return _LETTERS.findall(text.lower()) if text else []
+    """Runs of letters; one that holds only numeric signs, like fractions and circled digits, is no word."""
+    return [w for w in _LETTERS.findall(text.lower()) if w.isalpha() or any(map(str.isalpha, w))] if text else []
 
 
 def grams(words: list[str]) -> tuple[list[np.ndarray], np.ndarray]:

@@ -14,10 +14,9 @@ from pyspark.sql import functions as F
 
 from reelhist.llm.common import prepare, share, text_or_empty
 
-# Bounds of the labelled sample that the model is fitted on, and of its terms.
+# Bounds of the labelled sample that the model is fitted on.
 TOXIC_ROWS = 3_000
 CLEAN_ROWS = 6_000
-TERMS = 512
 FACTORS = 8
 THRESHOLD = 0.7
 
@@ -63,20 +62,46 @@ class FactorizationMachine:
         return float(1 / (1 + np.exp(-np.clip(z, -30, 30))))
 
 
-def fit(x: np.ndarray, y: np.ndarray, terms: list[int], steps: int = 300, seed: int = 0) -> FactorizationMachine:
+class Presence:
+    """A table of rows by terms that only stores which terms each row holds, for sums over either side."""
+
+    def __init__(self, rows: list[list[int]], terms: int):
+        self.shape = len(rows), terms
+        self.row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
+        self.term = np.concatenate([*(np.asarray(r, dtype=np.int64) for r in rows), np.empty(0, np.int64)])
+        self.by_term = np.argsort(self.term, kind="stable")
+
+    @staticmethod
+    def _sums(values: np.ndarray, groups: np.ndarray, n: int) -> np.ndarray:
+        out = np.zeros((n, *values.shape[1:]), dtype=np.float32)
+        if len(groups):
+            starts = np.flatnonzero(np.r_[True, groups[1:] != groups[:-1]])
+            out[groups[starts]] = np.add.reduceat(values, starts, axis=0)
+        return out
+
+    def over_terms(self, values: np.ndarray) -> np.ndarray:
+        """For each row the sum of its terms' values."""
+        return self._sums(values[self.term], self.row, self.shape[0])
+
+    def over_rows(self, values: np.ndarray) -> np.ndarray:
+        """For each term the sum of its rows' values."""
+        return self._sums(values[self.row[self.by_term]], self.term[self.by_term], self.shape[1])
+
+
+def fit(rows: list[list[int]], y: np.ndarray, terms: list[int], steps: int = 300, seed: int = 0) -> FactorizationMachine:
     """Logistic loss with Adam over all rows; a light penalty keeps rare terms and pairs small."""
     rng = np.random.default_rng(seed)
-    n, d = x.shape
-    x, y = x.astype(np.float32), y.astype(np.float32)
+    x, n, d = Presence(rows, len(terms)), len(rows), len(terms)
+    y = y.astype(np.float32)
     params = [p.astype(np.float32) for p in (np.zeros(1), np.zeros(d), rng.normal(0, 0.01, (d, FACTORS)))]
     first, second = [np.zeros_like(p) for p in params], [np.zeros_like(p) for p in params]
     for t in range(1, steps + 1):
         b, w, v = params
-        xv = x @ v
-        z = b[0] + x @ w + 0.5 * ((xv ** 2) - x @ (v ** 2)).sum(axis=1)
+        xv = x.over_terms(v)
+        z = b[0] + x.over_terms(w - 0.5 * (v ** 2).sum(axis=1)) + 0.5 * (xv ** 2).sum(axis=1)
         g = (1 / (1 + np.exp(-np.clip(z, -30, 30))) - y) / n
-        grads = [np.array([g.sum()], np.float32), x.T @ g + 1e-5 * w,
-                 x.T @ (g[:, None] * xv) - (x.T @ g)[:, None] * v + 1e-4 * v]
+        sums = x.over_rows(np.column_stack([g, g[:, None] * xv]))
+        grads = [np.array([g.sum()], np.float32), sums[:, 0] + 1e-5 * w, sums[:, 1:] - sums[:, :1] * v + 1e-4 * v]
         for i, grad in enumerate(grads):
             first[i] = 0.9 * first[i] + 0.1 * grad
             second[i] = 0.999 * second[i] + 0.001 * grad ** 2
@@ -88,9 +113,9 @@ def fit(x: np.ndarray, y: np.ndarray, terms: list[int], steps: int = 300, seed:
 def train(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     """Fit on a bounded sample: at most 3,000 toxic and 6,000 clean rows of ``labels`` (``doc_id, toxic``).
 
-    The sample is the rows with the smallest id hash in each class.  Terms are chosen by
-    their chi-square with the label.  The driver gets only each row's chosen terms.
-    Without toxic or without clean rows, every text scores 0 or 1 alike.
+    The sample is the rows with the smallest id hash in each class.  The model takes every term whose
+    chi-square with the label is more than chance would give.  The driver gets only each row's terms among these.
+    Without toxic or without clean rows there is nothing to tell apart, and every text scores 0.
     """
     spark = prepare(docs.sparkSession)
     rank = F.xxhash64("doc_id")
@@ -110,14 +135,14 @@ def train(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
     sizes = {r.toxic: r.n for r in picked.groupBy("toxic").agg(F.count("*").alias("n")).collect()}
     bad, good = sizes.get(1, 0), sizes.get(0, 0)
     if not bad or not good:
-        return FactorizationMachine({}, 30.0 if bad else -30.0, np.zeros(0), np.zeros((0, FACTORS)))
+        return FactorizationMachine({}, -30.0, np.zeros(0), np.zeros((0, FACTORS)))
     n, t, total = F.col("n"), F.col("toxic"), bad + good
     expected = n * (bad / total)
     spread = expected * (good / total) * (1 - n / (total + 1.0))
     terms = sorted(r.term for r in sample.mapInPandas(count_terms, "term long, n long, toxic long")
                    .groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
                    .withColumn("chi", (t - expected) ** 2 / spread).filter((n >= 3) & (F.col("chi") > 15))
-                   .orderBy(F.desc("chi"), "term").limit(TERMS).collect())
+                   .select("term").collect())
     model = FactorizationMachine({h: i for i, h in enumerate(terms)}, 0.0, np.zeros(0), np.zeros((0, FACTORS)))
     shared = share(spark, model)
 
@@ -128,10 +153,7 @@ def train(docs: DataFrame, labels: DataFrame) -> FactorizationMachine:
             yield texts.map(lambda s: own.active(s, seen))
 
     rows = sample.select("toxic", chosen("text").alias("active")).collect()
-    x = np.zeros((len(rows), len(terms)), dtype=np.float32)
-    for i, r in enumerate(rows):
-        x[i, r.active] = 1
-    return fit(x, np.array([r.toxic for r in rows], dtype=np.float32), terms)
+    return fit([r.active for r in rows], np.array([r.toxic for r in rows], dtype=np.float32), terms)
 
 
 def toxicity_score(docs: DataFrame, model: FactorizationMachine, text_col: str = "text") -> Column:

@@ -219,6 +219,29 @@ def test_toxicity_learns_and_keeps_clean_texts(spark, empty):
     assert all((r.s >= toxicity.THRESHOLD) == bool(r.toxic) for r in got)
     assert 0 <= model.score(model.active(None, {})) < 0.5
     assert toxicity.train(empty, empty.selectExpr("doc_id", "n toxic")).bias < 0
+    one_kind = toxicity.train(table, table.selectExpr("doc_id", "1 toxic"))
+    assert one_kind.score(one_kind.active("you foolbert", {})) < toxicity.THRESHOLD
+
+
+def test_pairs_that_no_sum_of_weights_could_tell(spark):
+    """Two made-up insults, each toxic beside one group's name and harmless beside the other's."""
+    toxic = {("grumbo", "northers"), ("snivvel", "southers")}
+    pairs = [(a, b) for a in ("grumbo", "snivvel") for b in ("northers", "southers")]
+    rows = [(i, " ".join((made_up(i, 20), *pairs[i % 4])), int(pairs[i % 4] in toxic)) for i in range(200)]
+    table = spark.createDataFrame(rows + [(i, made_up(i, 20), 0) for i in range(200, 800)], "doc_id long, text string, toxic int")
+    model = toxicity.train(table, table.select("doc_id", "toxic"))
+    for pair in pairs:
+        text = " ".join(("something new", pair[0], "and", pair[1]))
+        assert (model.score(model.active(text, {})) >= toxicity.THRESHOLD) == (pair in toxic), pair
+
+
+def test_every_telling_term_is_learnt(spark):
+    """Seven hundred made-up insults, each in ten toxic rows: all of them tell, so all are terms of the model."""
+    insults = [f"q{i:03}z" for i in range(700)]
+    rows = [(i, " ".join(insults[(4 * i + k) % 700] for k in range(4)), 1) for i in range(1750)]
+    table = spark.createDataFrame(rows + [(i, made_up(i, 10), 0) for i in range(1750, 7000)], "doc_id long, text string, toxic int")
+    model = toxicity.train(table, table.select("doc_id", "toxic"))
+    assert all(toxicity.hashed_terms(word)[0] in model.terms for word in insults)
 
 
 def test_languages(spark, empty):
@@ -226,10 +249,10 @@ def test_languages(spark, empty):
     rng = random.Random(1)
     text = lambda parts: " ".join("".join(rng.choices(parts, k=3)) for _ in range(40))
     rows = [(i, text(["ba", "do", "ki"]) if i % 2 else text(["ël", "ur", "sch"]), "aa" if i % 2 else "bb") for i in range(80)]
-    table = spark.createDataFrame(rows + [(90, None, "aa"), (91, "12 !", None)], "doc_id long, text string, lang string")
+    table = spark.createDataFrame(rows + [(90, None, "aa"), (91, "12 !", None), (92, "½ ② 12", None)], "doc_id long, text string, lang string")
     models = language_id.train(table.filter("doc_id < 40"))
     got = {r.doc_id: r.l for r in table.select("doc_id", language_id.language(table, models).alias("l")).collect()}
-    assert all(got[i].lang == lang for i, _, lang in rows) and got[90].lang == got[91].lang == language_id.UNKNOWN
+    assert all(got[i].lang == lang for i, _, lang in rows) and got[90].lang == got[91].lang == got[92].lang == language_id.UNKNOWN
     assert language_id.train(empty) == {}
 
 
