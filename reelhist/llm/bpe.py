@@ -17,6 +17,10 @@ from reelhist.llm.common import prepare, text_or_empty
 
 _CACHED = 200_000
 _NEVER = 1 << 60
+_BLOCK = 1 << 16
+
+# What stands at a token's first and at its last symbol while merges build it, each with the rank that ends it.
+Grown = tuple[tuple[tuple[str, int], ...], tuple[tuple[str, int], ...]]
 
 
 def byte_letters() -> dict[str, int]:
@@ -94,8 +98,8 @@ class BpeTransducer:
         self.lookahead = max((len(self.symbols(a + b)) for a, b in pairs), default=1)
         self.specials = {t.content: i for i, t in self.library.get_added_tokens_decoder().items()}
         self.lowers = self.pieces("AbÉ") == [in_byte_letters("abé")]
-        self._valid: dict[tuple[str, str], bool] = {}
-        self._token: dict[str, bool] = {}
+        self._grown: dict[str, Grown | None] = {}
+        self._apart: dict[tuple[str, str], bool] = {}
 
     def symbols(self, token: str) -> list[str]:
         """The characters of a token; a word's last one carries the end mark."""
@@ -104,11 +108,11 @@ class BpeTransducer:
             return [*body[:-1], body[-1] + self.end]
         return list(token)
 
-    def merge(self, parts: list[str]) -> list[str]:
-        """Apply the merges to a few symbols, lowest rank first, leftmost first."""
+    def merge(self, parts: list[str], least: int = 1) -> list[str]:
+        """Apply the merges to a few symbols, lowest rank first, leftmost first, until ``least`` parts remain."""
         parts, rank_of = list(parts), self.ranks.get
         ranks = [rank_of(p, _NEVER) for p in zip(parts, parts[1:])]
-        while ranks and (rank := min(ranks)) < _NEVER:
+        while len(parts) > least and (rank := min(ranks)) < _NEVER:
             at = ranks.index(rank)
             parts[at:at + 2] = [parts[at] + parts[at + 1]]
             del ranks[at]
@@ -118,45 +122,66 @@ class BpeTransducer:
                 ranks[at] = rank_of((parts[at], parts[at + 1]), _NEVER)
         return parts
 
-    def is_token(self, token: str, symbols: list[str]) -> bool:
-        known = self._token.get(token)
-        if known is None:
-            known = len(symbols) == 1 or (token in self.vocab and self.merge(symbols) == [token])
-            if len(self._token) >= _CACHED:
-                self._token.clear()
-            self._token[token] = known
-        return known
+    def grown(self, token: str) -> Grown | None:
+        """How a token grows at its first and at its last symbol; None if the merges don't make it of its symbols."""
+        if token in self._grown:
+            return self._grown[token]
+        symbols, found = self.symbols(token), None
+        if len(symbols) == 1:
+            found = ((token, _NEVER),), ((token, _NEVER),)
+        elif token in self.vocab:
+            halves = self.merge(symbols, least=2)
+            rank = self.ranks.get(tuple(halves))
+            if rank is not None:
+                (*first, (head, _)), (*last, (tail, _)) = self.grown(halves[0])[0], self.grown(halves[1])[1]
+                found = (*first, (head, rank), (token, _NEVER)), (*last, (tail, rank), (token, _NEVER))
+        self._grown[token] = found
+        return found
 
     def fits(self, left: str, right: str) -> bool:
-        known = self._valid.get((left, right))
-        if known is None:
-            known = self.merge(self.symbols(left) + self.symbols(right)) == [left, right]
-            if len(self._valid) >= _CACHED:
-                self._valid.clear()
-            self._valid[left, right] = known
-        return known
+        """Whether two tokens stay apart: no merge joins their edges before these grow further."""
+        ends, starts, rank_of = self._grown[left][1], self._grown[right][0], self.ranks.get
+        i = j = 0
+        while True:
+            (a, a_until), (b, b_until) = ends[i], starts[j]
+            rank = rank_of((a, b), _NEVER)
+            if rank < a_until and rank <= b_until:
+                return False
+            if a_until > b_until:
+                j += 1
+            elif a_until < _NEVER:
+                i += 1
+            else:
+                return True
 
     def tokens(self, symbols: Iterable[str]) -> Iterator[str]:
         """Tokens of one word, emitted once no later symbol can change them."""
-        recent: list[str] = []
+        recent, vocab, window, known, apart = "", self.vocab, self.lookahead, self._grown, self._apart
         last: list[tuple[str, int]] = []  # each prefix's last token and where it starts
         done = base = 0  # symbols emitted; place of the first prefix still held
+        emitted = ""
         n = 0
         for n, symbol in enumerate(symbols, 1):
-            recent.append(symbol)
-            for start in range(max(done, n - self.lookahead), n):
-                part = recent[start - base:]
-                token = "".join(part)
-                if (n - start == 1 or token in self.vocab) and self.is_token(token, part) and \
-                        (start == done == 0 or start == done and self._fits_emitted(token) or
-                         start > done and self.fits(last[start - base - 1][0], token)):
-                    last.append((token, start))
-                    break
+            recent += symbol
+            for start in range(done if n - done <= window else n - window, n):
+                token = recent[start - base:]
+                if (token in vocab or start == n - 1) and (known[token] if token in known else self.grown(token)):
+                    before = last[start - base - 1][0] if start > done else emitted
+                    if not before:
+                        fit = True
+                    elif (fit := apart.get((before, token))) is None:
+                        if len(apart) >= _CACHED:
+                            apart.clear()
+                        fit = apart[before, token] = self.fits(before, token)
+                    if fit:
+                        last.append((token, start))
+                        break
             if n - done > 2 * self.lookahead:
-                yield from self._stable(last, n, done, base)
-                done = self._done
-                drop = done - base
-                del recent[:drop], last[:drop]
+                out, done = self._stable(last, n, done, base)
+                yield from out
+                emitted = out[-1] if out else emitted
+                recent = recent[done - base:]
+                del last[:done - base]
                 base = done
         tail, at = [], n
         while at > done:
@@ -164,11 +189,8 @@ class BpeTransducer:
             tail.append(token)
         yield from reversed(tail)
 
-    def _fits_emitted(self, token: str) -> bool:
-        return self.fits(self._emitted, token)
-
-    def _stable(self, last, n: int, done: int, base: int) -> list[str]:
-        """Tokens on the path of every prefix end within the window."""
+    def _stable(self, last: list[tuple[str, int]], n: int, done: int, base: int) -> tuple[list[str], int]:
+        """Tokens on the path of every prefix end within the window, and where they end."""
         paths = []
         for end in range(n - self.lookahead + 1, n + 1):
             cuts, at = set(), end
@@ -176,15 +198,12 @@ class BpeTransducer:
                 cuts.add(at)
                 at = last[at - base - 1][1]
             paths.append(cuts)
-        cut = max(set.intersection(*paths), default=done)
-        out, at = [], cut
+        cut = at = max(set.intersection(*paths), default=done)
+        out = []
         while at > done:
             token, at = last[at - base - 1]
             out.append(token)
-        self._done = cut
-        if out:
-            self._emitted = out[0]
-        return out[::-1]
+        return out[::-1], cut
 
     def pieces(self, text: str) -> list[str]:
         """The words of a text as the file's normaliser and splitter give them, in byte letters."""
@@ -192,15 +211,14 @@ class BpeTransducer:
         text = normalizer.normalize_str(text) if normalizer else text
         return [p for p, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
-    def word(self, piece: str) -> list[str]:
-        """Tokens of one word.  One that fits in the lookahead is merged at once, a longer one is streamed."""
-        symbols = [*piece[:-1], piece[-1] + self.end]
-        return self.merge(symbols) if len(symbols) <= self.lookahead else list(self.tokens(symbols))
+    def word(self, piece: str) -> Iterator[str]:
+        """Tokens of one word, streamed symbol by symbol."""
+        return self.tokens([*piece[:-1], piece[-1] + self.end])
 
     def encode(self, text: str) -> list[str]:
         """Tokens of a text.  Special tokens written out in the text stay whole."""
         if self.lowers and plain_letters(text):
-            return self.word(in_byte_letters(text.lower()))
+            return list(self.word(in_byte_letters(text.lower())))
         out, at = [], 0
         while at < len(text):
             cuts = [(p, -len(s), s) for s in self.specials if (p := text.find(s, at)) >= 0]
@@ -217,20 +235,47 @@ class BpeTransducer:
 
 
 class ByteDecoder:
-    """Turns tokens into readable text piece by piece; characters may be split over tokens."""
+    """Turns ids into text as they come: each stands for bytes, and a character split over ids waits for its rest."""
 
-    def __init__(self, end_of_word: str = ""):
-        self.letters, self.end = byte_letters(), end_of_word
+    def __init__(self, pieces: dict[int, bytes], separator: bytes = b""):
+        self.pieces, self.separator, self.started = pieces, separator, False
         self.state = codecs.getincrementaldecoder("utf-8")("replace")
 
-    def feed(self, token: str) -> str:
-        last = bool(self.end) and token.endswith(self.end)
-        body = token[:-len(self.end)] if last else token
-        text = self.state.decode(bytes(self.letters[c] for c in body if c in self.letters))
-        return text + " " if last else text
+    def feed(self, ids: Iterable[int]) -> str:
+        data = self.separator.join(map(self.pieces.__getitem__, ids))
+        if self.started:
+            data = self.separator + data
+        self.started = True
+        return self.state.decode(data)
 
     def close(self) -> str:
-        return self.state.decode(b"", final=True)
+        """What is left of an unfinished character; the decoder is then ready for the next text."""
+        rest, self.started = self.state.decode(b"", final=True), False
+        self.state.reset()
+        return rest
+
+    def text(self, ids: array.array) -> str:
+        """A whole text, a block of ids at a time."""
+        blocks = (ids[at:at + _BLOCK] for at in range(0, len(ids), _BLOCK))
+        return "".join(map(self.feed, blocks)) + self.close()
+
+
+def file_decoder(definition: str) -> ByteDecoder:
+    """A decoder that writes what the tokenizer file's own one does, special tokens kept.
+
+    A file without a decoder gives the tokens' names parted by spaces, a byte-level one
+    gives the bytes that the names' letters stand for.  Other kinds are an error.
+    """
+    parsed, library = json.loads(definition), Tokenizer.from_str(definition)
+    kind = (parsed["decoder"] or {}).get("type")
+    if kind not in (None, "ByteLevel"):
+        raise ValueError(f"decoder {kind} is not supported")
+    names = {i: t for t, i in library.get_vocab(with_added_tokens=True).items()}
+    if kind is None:
+        return ByteDecoder({i: t.encode() for i, t in names.items()}, b" ")
+    letters = byte_letters()
+    return ByteDecoder({i: bytes(map(letters.__getitem__, t)) if letters.keys() >= set(t) else t.encode()
+                        for i, t in names.items()})
 
 
 def read_definition(docs: DataFrame, path: str) -> str:
@@ -241,8 +286,8 @@ def read_definition(docs: DataFrame, path: str) -> str:
 def encode_decode(docs: DataFrame, definition: str, text_col: str = "text") -> Column:
     """A struct column ``ids, n_tokens, decoded``: the text encoded, then decoded from the ids alone.
 
-    ``ids`` are little-endian unsigned 32-bit integers.  ``decoded`` is what the tokenizer
-    file's own decoder gives with special tokens kept: without one, tokens parted by spaces.
+    ``ids`` are little-endian unsigned 32-bit integers.  ``decoded`` is what ``file_decoder``
+    makes of them.
     Null and empty texts give no ids and an empty text.
     """
     shared = prepare(docs.sparkSession).sparkContext.broadcast(definition)
@@ -251,23 +296,25 @@ def encode_decode(docs: DataFrame, definition: str, text_col: str = "text") -> C
     def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = BpeTransducer(shared.value)
         coder = WordCoder(lambda text: array.array("I", bpe.ids(bpe.encode(text))).tobytes())
-        names = {i: t for t, i in (bpe.vocab | bpe.specials).items()}
-        own = bpe.library.decoder
+        decoder = file_decoder(shared.value)
         for texts in batches:
             out = []
             for text in texts:
                 data = coder(text)
                 ids = array.array("I", data)
-                tokens = map(names.__getitem__, ids)
-                out.append((data, len(ids), own.decode(list(tokens)) if own else " ".join(tokens)))
+                out.append((data, len(ids), decoder.text(ids)))
             yield pd.DataFrame(out, columns=["ids", "n_tokens", "decoded"])
 
     return code(text_or_empty(text_col))
 
 
 def readable(ids: bytes, definition: str) -> str:
-    """The text that encoded ids stand for, through the byte-to-text state machine."""
-    model = json.loads(definition)["model"]
-    names = {i: t for t, i in model["vocab"].items()}
-    state = ByteDecoder(model.get("end_of_word_suffix") or "")
-    return "".join(state.feed(names.get(i, "")) for i in array.array("I", ids)) + state.close()
+    """The text that encoded ids stand for, each word followed by a space where the vocabulary marks word ends."""
+    model, letters = json.loads(definition)["model"], byte_letters()
+    end = model.get("end_of_word_suffix") or ""
+    pieces = {}
+    for token, i in model["vocab"].items():
+        last = bool(end) and token.endswith(end)
+        body = token[:-len(end)] if last else token
+        pieces[i] = bytes(letters[c] for c in body if c in letters) + b" " * last
+    return ByteDecoder(pieces).text(array.array("I", ids))

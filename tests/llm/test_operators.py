@@ -1,11 +1,14 @@
 """Each operator on small rows made up for the test, odd ones included, against plain-Python answers."""
 
+import array
 import hashlib
+import json
 import os
 import random
 import re
 import zlib
 from collections import Counter
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -160,6 +163,30 @@ def test_streamed_words_equal_library(definition):
     assert bpe.readable(ids, definition) == "ünï 日本 "
 
 
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_streaming_both_ways_equals_library(name):
+    definition = Path(os.environ["TOKENIZER_DIR"], name).read_text()
+    library, coder, rng = Tokenizer.from_str(definition), bpe.BpeTransducer(definition), random.Random(7)
+    decoder = bpe.file_decoder(definition)
+    texts = ["", "a", " ", "Don't stop, 日本語 <|endoftext|> é\n", "naïve 😀😀", "x" * 500,
+             *("".join(rng.choice("etaoinsh é日.1") for _ in range(rng.randint(1, 60))) for _ in range(300))]
+    for text in texts:
+        ids = library.encode(text, add_special_tokens=False).ids
+        assert coder.ids(coder.encode(text)) == ids
+        for some in (ids, ids[1:], ids[::-1]):  # cut and turned round, so that characters lack bytes
+            want = library.decode(some, skip_special_tokens=False)
+            assert decoder.text(array.array("I", some)) == want
+            pieces = [decoder.feed([i]) for i in some]
+            assert "".join(pieces) + decoder.close() == want
+
+
+def test_other_decoders_are_an_error():
+    definition = json.loads(Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json").read_text())
+    definition["decoder"] = {"type": "BPEDecoder", "suffix": "</w>"}
+    with pytest.raises(ValueError, match="BPEDecoder"):
+        bpe.file_decoder(json.dumps(definition))
+
+
 def test_token_files(spark, docs, texts, definition, tmp_path):
     library, start = Tokenizer.from_str(definition), 0
     token_store.write_tokens(docs, definition, str(tmp_path / "tokens"), end_id=2, shard_tokens=500)
