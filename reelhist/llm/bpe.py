@@ -156,54 +156,54 @@ class BpeTransducer:
 
     def tokens(self, symbols: Iterable[str]) -> Iterator[str]:
         """Tokens of one word, emitted once no later symbol can change them."""
-        recent, vocab, window, known, apart = "", self.vocab, self.lookahead, self._grown, self._apart
-        last: list[tuple[str, int]] = []  # each prefix's last token and where it starts
-        done = base = 0  # symbols emitted; place of the first prefix still held
-        emitted = ""
-        n = 0
-        for n, symbol in enumerate(symbols, 1):
+        recent, n, emitted = "", 0, ""  # the symbols not emitted yet, their number, the token before them
+        last: dict[int, tuple[str, int]] = {}
+        for symbol in symbols:
             recent += symbol
-            for start in range(done if n - done <= window else n - window, n):
-                token = recent[start - base:]
-                if (token in vocab or start == n - 1) and (known[token] if token in known else self.grown(token)):
-                    before = last[start - base - 1][0] if start > done else emitted
+            n += 1
+            if n > 2 * self.lookahead:
+                ends = [{cut for cut, _ in self._path(recent, n, end, emitted, last)}
+                        for end in range(n - self.lookahead + 1, n + 1)]
+                cut = max(set.intersection(*ends), default=0)
+                if cut:
+                    out = [token for _, token in self._path(recent, n, cut, emitted, last)][::-1]
+                    yield from out
+                    recent, n, emitted, last = recent[cut:], n - cut, out[-1], {}
+        yield from [token for _, token in self._path(recent, n, n, emitted, last)][::-1]
+
+    def _path(self, recent: str, n: int, end: int, emitted: str, last: dict) -> list[tuple[int, str]]:
+        """Tokens of the first ``end`` symbols with their ends, the last one first."""
+        path = []
+        while end:
+            token, start = last.get(end) or self._last(recent, n, end, emitted, last)
+            path.append((end, token))
+            end = start
+        return path
+
+    def _last(self, recent: str, n: int, end: int, emitted: str, last: dict) -> tuple[str, int]:
+        """The last token of the first ``end`` symbols and where it starts; other prefixes are judged as needed."""
+        vocab, apart = self.vocab, self._apart
+        stop = end if end < n else len(recent)  # a word's last symbol carries the end mark
+        for start in range(max(0, end - self.lookahead), end):
+            token = recent[start:stop]
+            if (token in vocab or start == end - 1) and self.grown(token):
+                before = emitted
+                if start:
+                    before = (last.get(start) or self._last(recent, n, start, emitted, last))[0]
                     if not before:
-                        fit = True
-                    elif (fit := apart.get((before, token))) is None:
+                        continue
+                if before:
+                    fit = apart.get((before, token))
+                    if fit is None:
                         if len(apart) >= _CACHED:
                             apart.clear()
                         fit = apart[before, token] = self.fits(before, token)
-                    if fit:
-                        last.append((token, start))
-                        break
-            if n - done > 2 * self.lookahead:
-                out, done = self._stable(last, n, done, base)
-                yield from out
-                emitted = out[-1] if out else emitted
-                recent = recent[done - base:]
-                del last[:done - base]
-                base = done
-        tail, at = [], n
-        while at > done:
-            token, at = last[at - base - 1]
-            tail.append(token)
-        yield from reversed(tail)
-
-    def _stable(self, last: list[tuple[str, int]], n: int, done: int, base: int) -> tuple[list[str], int]:
-        """Tokens on the path of every prefix end within the window, and where they end."""
-        paths = []
-        for end in range(n - self.lookahead + 1, n + 1):
-            cuts, at = set(), end
-            while at > done:
-                cuts.add(at)
-                at = last[at - base - 1][1]
-            paths.append(cuts)
-        cut = at = max(set.intersection(*paths), default=done)
-        out = []
-        while at > done:
-            token, at = last[at - base - 1]
-            out.append(token)
-        return out[::-1], cut
+                    if not fit:
+                        continue
+                last[end] = token, start
+                return token, start
+        last[end] = "", 0  # a token would span what is emitted, so no later path leads through here
+        return "", 0
 
     def pieces(self, text: str) -> list[str]:
         """The words of a text as the file's normaliser and splitter give them, in byte letters."""
@@ -260,14 +260,14 @@ class ByteDecoder:
         return "".join(map(self.feed, blocks)) + self.close()
 
 
-def file_decoder(definition: str) -> ByteDecoder:
+def file_decoder(definition: str, library: Tokenizer | None = None) -> ByteDecoder:
     """A decoder that writes what the tokenizer file's own one does, special tokens kept.
 
     A file without a decoder gives the tokens' names parted by spaces, a byte-level one
     gives the bytes that the names' letters stand for.  Other kinds are an error.
     """
-    parsed, library = json.loads(definition), Tokenizer.from_str(definition)
-    kind = (parsed["decoder"] or {}).get("type")
+    library = library or Tokenizer.from_str(definition)
+    kind = type(library.decoder).__name__ if library.decoder else None
     if kind not in (None, "ByteLevel"):
         raise ValueError(f"decoder {kind} is not supported")
     names = {i: t for t, i in library.get_vocab(with_added_tokens=True).items()}
@@ -296,7 +296,7 @@ def encode_decode(docs: DataFrame, definition: str, text_col: str = "text") -> C
     def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         bpe = BpeTransducer(shared.value)
         coder = WordCoder(lambda text: array.array("I", bpe.ids(bpe.encode(text))).tobytes())
-        decoder = file_decoder(shared.value)
+        decoder = file_decoder(shared.value, bpe.library)
         for texts in batches:
             out = []
             for text in texts:
