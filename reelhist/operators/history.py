@@ -212,12 +212,11 @@ def history_by_run_date(manifest: DataFrame, files: DataFrame, rows: DataFrame,
         F.max_by(F.struct("views", "likes", "comments", "er"),
                  F.struct(F.col("run_id"), -F.col("line_no"), -F.col("sheet_row"))).alias("m"))
     all_dates = dates.select(F.sort_array(F.collect_set("run_date"))).scalar()
-    first = obs.groupBy("yt_reel_id").agg(F.min("run_date").alias("first_date"))
-    first = first.withColumn("_dates", all_dates)
-    grid = first.select(
-        "yt_reel_id",
-        F.explode(F.filter("_dates", lambda d: d >= F.col("first_date"))).alias("data_date"))
-    g = grid.join(obs.withColumnRenamed("run_date", "data_date"), ["yt_reel_id", "data_date"], "left")
+    videos = obs.groupBy("yt_reel_id").agg(
+        F.min("run_date").alias("first_date"), F.map_from_entries(F.collect_list(F.struct("run_date", "m"))).alias("seen"))
+    g = videos.withColumn("_dates", all_dates).select(
+        "yt_reel_id", "seen", F.explode(F.filter("_dates", lambda d: d >= F.col("first_date"))).alias("data_date"))
+    g = g.select("yt_reel_id", "data_date", F.try_element_at("seen", F.col("data_date")).alias("m"))
     w = Window.partitionBy("yt_reel_id").orderBy("data_date")
     present = F.col("m").isNotNull()
     filled = F.last("m", ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, 0))
