@@ -45,11 +45,17 @@ class RunDates:
     run_date: _dt.date | None
 
 
-def run_table(observations: DataFrame, manifest: DataFrame, files: DataFrame) -> DataFrame:
-    """Per run: its greatest observation date and its run date (one row per run)."""
-    obs = observations.groupBy("run_id").agg(F.max("data_date").alias("max_obs"))
-    dates = snap.run_dates(manifest, files).select("run_id", "run_date")
-    return dates.join(obs, "run_id", "full")
+def sightings(observations: DataFrame, run_ids: list[str]) -> DataFrame:
+    """One row per video with its observations as one array, ``seen``; ``run`` is the run's place in ``run_ids``."""
+    index = observations.sparkSession.createDataFrame([(r, i) for i, r in enumerate(run_ids)], "run_id string, run int")
+    seen = F.struct("run", F.col("data_date").alias("day"), "views", "likes", "comments", "er")
+    return observations.join(F.broadcast(index), "run_id").groupBy("yt_reel_id").agg(F.collect_list(seen).alias("seen"))
+
+
+def latest_sightings(videos: DataFrame) -> dict[int, _dt.date]:
+    """Each run's greatest observation date, by the run's number."""
+    days = videos.select(F.explode(F.transform("seen", lambda s: F.struct(s["run"].alias("run"), s["day"].alias("day")))).alias("s"))
+    return {r["run"]: r["day"] for r in days.groupBy("s.run").agg(F.max("s.day").alias("day")).collect()}
 
 
 def chain_dates(rows, carry_skipped: frozenset[str] = frozenset()) -> list[RunDates]:
@@ -125,22 +131,21 @@ EVENT = ("struct<run: int, ends: boolean, day: date, views: bigint, likes: bigin
          "after_new: date, next_baseline: date>")
 
 
-def replay_walk(observations: DataFrame, runs: list[RunDates]) -> DataFrame:
-    """Metric rows of every run, with the run index and kind of each row.
+def replay_walk(videos: DataFrame, runs: list[RunDates]) -> DataFrame:
+    """Metric rows of every run, with the run index and kind of each row, from the videos' ``sightings``.
 
     A video's sightings and the ends of all runs since its first one form one sorted list of events,
     which a fold turns into its rows.
     """
-    spark = observations.sparkSession
-    index = spark.createDataFrame([(r.run_id, i) for i, r in enumerate(runs)], "run_id string, run int")
+    spark = videos.sparkSession
     following = [r.baseline for r in runs[1:]] + [None]
     ends = spark.createDataFrame([(i, True, r.run_date, None, None, None, None, r.after_new, n)
                                   for i, (r, n) in enumerate(zip(runs, following))], EVENT.removeprefix("struct<").removesuffix(">"))
     all_ends = ends.select(F.collect_list(F.struct(*ends.columns).cast(EVENT))).scalar()
-    sighting = F.struct("run", F.lit(False), F.col("data_date"), "views", "likes", "comments", "er", F.lit(None), F.lit(None)).cast(EVENT)
-    videos = (observations.join(F.broadcast(index), "run_id").groupBy("yt_reel_id")
-              .agg(F.collect_list(sighting).alias("seen"), F.min("run").alias("first"))
-              .withColumn("ends", all_ends))
+    sighting = lambda s: F.struct(s["run"], F.lit(False), *(s[c] for c in ("day", "views", "likes", "comments", "er")),
+                                  F.lit(None), F.lit(None)).cast(EVENT)
+    videos = videos.select("yt_reel_id", F.transform("seen", sighting).alias("seen"),
+                           F.array_min("seen")["run"].alias("first"), all_ends.alias("ends"))
     events = F.array_sort(F.concat("seen", F.filter("ends", lambda e: e["run"] >= F.col("first"))))
     empty = F.lit(None).cast(f"struct<rows: array<{ROW}>, dates: array<date>, last: {ROW}, base: {ROW}>")
     start = F.struct(F.array().cast(f"array<{ROW}>").alias("rows"), F.array().cast("array<date>").alias("dates"),
@@ -160,22 +165,24 @@ def replay(manifest: DataFrame, files: DataFrame, rows: DataFrame,
     walk recomputed; this only arises in runs whose last file is dated after
     all of the run's observations.  The observations feed both the per-run
     table and the walk, so they are written once under the checkpoint folder
-    (``materialize``) instead of being recomputed from the raw exports.
+    (``materialize``), one row per video, instead of being recomputed from the
+    raw exports or dealt out by video again.
     """
     if before_run is not None:
         manifest = manifest.where(F.col("run_id") < F.lit(before_run))
     snapshot_df = snap.slim_snapshot(manifest, files, rows)
-    observations = snap.video_observations(snapshot_df)
+    dates = {r["run_id"]: r["run_date"] for r in snap.run_dates(manifest, files).collect()}
+    videos = sightings(snap.video_observations(snapshot_df), sorted(dates))
     if materialize:
-        path = session.scratch_path(observations.sparkSession, "observations")
-        observations.write.parquet(path)
-        observations = observations.sparkSession.read.schema(observations.schema).parquet(path)
-    table = [(r["run_id"], r["max_obs"], r["run_date"])
-             for r in run_table(observations, manifest, files).collect()]
+        path = session.scratch_path(videos.sparkSession, "sightings")
+        videos.write.parquet(path)
+        videos = videos.sparkSession.read.schema(videos.schema).parquet(path)
+    latest = latest_sightings(videos)
+    table = [(run_id, latest.get(i), dates[run_id]) for i, run_id in enumerate(sorted(dates))]
     skipped: frozenset[str] = frozenset()
     while True:
         runs = chain_dates(table, skipped)
-        walked = replay_walk(observations, runs)
+        walked = replay_walk(videos, runs)
         doubtful = [i for i, r in enumerate(runs)
                     if r.run_date is not None and r.run_id not in skipped
                     and (r.after_new is None or r.run_date > r.after_new)]
