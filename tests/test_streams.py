@@ -25,6 +25,23 @@ def test_stream_dedupe_keeps_one_row_per_key(spark, small_dir):
     assert rows_of(got) == rows_of(want)
 
 
+def test_copies_are_dropped_across_restarts_without_sending_whole_rows(spark, tmp_path):
+    """Made-up arrivals in three parts; copies come within a part and in later ones, and one key has no sheet row."""
+    root, data = f"{tmp_path}/landed", f"{tmp_path}/data"
+    arrivals = [[("a", 2), ("a", 2), ("b", 2)], [("a", 2), ("b", 3), ("c", None)], [("b", 3), ("c", None), ("c", 4)]]
+    for keys in arrivals:
+        rows = [(path, at, "link", "tube", 1, 0, 1, 1, 0.1, f"text {path} {at}", None) for path, at in keys]
+        spark.createDataFrame(rows, schemas.EXPORT_ROWS).write.mode("append").parquet(f"{data}/export_rows.parquet")
+        stream.land(spark, data, root, ("export_rows",))
+        stream.find_copies(stream.landed_stream(spark, root, "export_rows"), f"{root}/copies", f"{root}/checkpoint")
+    got = stream.without_copies(spark, stream.landed(spark, root, "export_rows"), f"{root}/copies")
+    assert got.columns == schemas.EXPORT_ROWS.names
+    assert sorted((r.path, r.sheet_row or 0, r.text) for r in got.collect()) == sorted(
+        (path, at or 0, f"text {path} {at}") for path, at in {key for keys in arrivals for key in keys})
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_file_ingest_restart_does_not_reprocess(spark, small_dir):
     base = session.scratch_path(spark, "test-ingest")
     sink, checkpoint = f"{base}/sink", f"{base}/checkpoint"
