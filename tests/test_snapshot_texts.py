@@ -20,3 +20,6 @@ def test_texts_stay_out_of_the_snapshot_and_return_to_their_rows(spark):
     assert full.columns == snap.SNAPSHOT_COLUMNS
     assert {(r.run_id, r.yt_reel_id, r.text) for r in full.collect()} == {
         (f"r{path[1]}", video, text) for path, video, text in texts}
+    plan = full._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(yt_reel_id" in plan
+    assert not [line for line in plan.splitlines() if "hashpartitioning(yt_reel_id" in line and "text_key" in line.split("hashpartitioning")[1]]
