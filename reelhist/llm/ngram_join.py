@@ -185,17 +185,20 @@ def near_groups(docs: DataFrame, percent: int = 80, text_col: str = "text") -> D
                   .distinct(), "candidate-pairs")
     links = _similar(tried, sets, texts, common, percent)
 
-    number = 0
+    number, posted = 0, shared
     while True:
         found = stage(components(links), "components")
-        placed = (shared.join(found, shared.set_id == found.node, "left")
+        placed = (posted.join(found, posted.set_id == found.node, "left")
                   .select("gram", "set_id", "n", "left", F.coalesce("component", "set_id").alias("component")))
         spread = (placed.groupBy("gram").agg(F.min("component").alias("low"), F.max("component").alias("high"),
                                              F.min("n").alias("least")).filter("low <> high").select("gram", "least"))
         open_rows = stage(placed.join(spread, "gram").filter(could_link(col("left"), col("n"), col("left"), col("least")))
                           .drop("least"), "open-grams")
-        per_gram = open_rows.groupBy("gram").agg(F.count("*").alias("sets"))
-        sets_open, pairs_open = per_gram.agg(F.sum("sets"), F.sum(col("sets") * (col("sets") - 1) / 2)).first()
+        # Sets of one component need no comparison, so a joined family leaves hardly any pairs, however large it is.
+        per_gram = (open_rows.groupBy("gram", "component").agg(F.count("*").alias("sets")).groupBy("gram")
+                    .agg(F.sum("sets").alias("sets"), F.sum(col("sets") * col("sets")).alias("joined"),
+                         F.max(F.struct("sets", "component"))["component"].alias("largest")))
+        sets_open, pairs_open = per_gram.agg(F.sum("sets"), F.sum((col("sets") * col("sets") - col("joined")) / 2)).first()
         if not sets_open or pairs_open <= _FEW_PAIRS * sets_open:
             break
         # A large family can be in several components yet.  Another set of each n-gram, met by all others, joins most of them.
@@ -211,13 +214,14 @@ def near_groups(docs: DataFrame, percent: int = 80, text_col: str = "text") -> D
         tried = tried.unionByName(again)
         if more.isEmpty():
             break
-        links = links.unionByName(more)
+        links, posted = links.unionByName(more), open_rows.drop("component")
 
-    x, y = open_rows.alias("x"), open_rows.alias("y")
-    rest = (x.join(y, (col("x.gram") == col("y.gram")) & (col("x.set_id") < col("y.set_id"))
-                   & (col("x.component") != col("y.component"))
+    # One of each such pair is outside the n-gram's largest component, whose sets so never meet each other.
+    x, y = open_rows.join(per_gram.select("gram", "largest"), "gram").filter("component <> largest").alias("x"), open_rows.alias("y")
+    rest = (x.join(y, (col("x.gram") == col("y.gram")) & (col("x.component") != col("y.component"))
+                   & ((col("y.component") == col("x.largest")) | (col("x.set_id") < col("y.set_id")))
                    & could_link(col("x.left"), col("x.n"), col("y.left"), col("y.n")))
-            .select(col("x.set_id").alias("a"), col("y.set_id").alias("b")).distinct()
+            .select(F.least("x.set_id", "y.set_id").alias("a"), F.greatest("x.set_id", "y.set_id").alias("b")).distinct()
             .join(tried, ["a", "b"], "left_anti"))
     rest = stage(rest, "remaining-pairs")
     if not rest.isEmpty():

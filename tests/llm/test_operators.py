@@ -333,3 +333,16 @@ def test_word_coder_equals_the_tokenizer_on_odd_words(definition):
     words = ["".join(rng.choice(alphabet) for _ in range(rng.randint(1, 9))) for _ in range(5000)]
     for text in [*words, "don't.", "É'LL", "<|endoftext|>.", "Ünï.,", "AB**", "ΣΑΣ."]:
         assert np.frombuffer(coder(text), np.uint32).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def test_a_joined_family_is_not_compared_again(spark, monkeypatch):
+    """Made-up texts: forty copies that differ in a word each, and one that shares n-grams with them but is too different."""
+    words = [f"w{i}" for i in range(100)]
+    texts = [" ".join([*words[:at], f"own{at}", *words[at + 1:]]) for at in range(10, 90, 2)]
+    texts.append(" ".join("other" + w if w in ("w20", "w50", "w80") else w for w in words))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    stages, stage = [], ngram_join.stage
+    monkeypatch.setattr(ngram_join, "stage", lambda df, purpose: stages.append(purpose) or stage(df, purpose))
+    got = {r.doc_id: r.component_id for r in ngram_join.near_duplicates(docs).collect()}
+    assert got == {i: 0 for i in range(40)} | {40: 40}
+    assert stages.count("candidate-pairs") == 1
