@@ -3,6 +3,7 @@
 import datetime as dt
 
 import pytest
+from pyspark.sql import functions as F
 
 from four_runs import write_inputs
 from helpers import norm
@@ -120,6 +121,24 @@ def test_appending_leaves_stored_files_alone(spark, tmp_path):
     assert ordered(spark.read.schema(schemas.METRICS).parquet(str(path)).select(stats.columns).collect()) == ordered(metric_rows())
 
 
+def rows_by_task(spark):
+    """Metric rows of three dates in each of four tasks; ``views`` is the task's number."""
+    return spark.range(0, 400, 1, 4).select(*[
+        {"data_date": F.date_add(F.lit("2024-03-01"), (F.col("id") % 3).cast("int")), "views": F.spark_partition_id()}
+        .get(f.name, F.col("id")).cast(f.dataType).alias(f.name) for f in schemas.METRICS.fields])
+
+
+def tasks_per_file(table):
+    files = table.groupBy(F.input_file_name()).agg(F.countDistinct("views").alias("tasks"), F.count("*").alias("n")).collect()
+    assert sum(f["n"] for f in files) == 400
+    return {f["tasks"] for f in files}
+
+
+def test_appending_by_date_moves_no_row_to_another_task(spark, tmp_path):
+    jobs.append_metrics(rows_by_task(spark), str(tmp_path / "metrics"))
+    assert tasks_per_file(spark.read.schema(schemas.METRICS).parquet(str(tmp_path / "metrics"))) == {1}
+
+
 def test_run_over_midnight_and_late_file(spark, tmp_path):
     folder = write_inputs(spark, tmp_path / "in", {("20240302-1000", "B"): dt.datetime(2024, 3, 3, 0, 10),
                                                    ("20240306-1000", "B"): dt.datetime(2024, 3, 9, 8, 0)})
