@@ -139,6 +139,10 @@ def test_appending_by_date_moves_no_row_to_another_task(spark, tmp_path):
     assert tasks_per_file(spark.read.schema(schemas.METRICS).parquet(str(tmp_path / "metrics"))) == {1}
 
 
+def test_a_result_kept_by_date_moves_no_row_to_another_task(spark):
+    assert tasks_per_file(jobs._materialize(rows_by_task(spark), "metrics", "data_date")) == {1}
+
+
 def test_run_over_midnight_and_late_file(spark, tmp_path):
     folder = write_inputs(spark, tmp_path / "in", {("20240302-1000", "B"): dt.datetime(2024, 3, 3, 0, 10),
                                                    ("20240306-1000", "B"): dt.datetime(2024, 3, 9, 8, 0)})
